@@ -7,6 +7,7 @@ the root folder the reader was given.
 
 from __future__ import annotations
 
+import fnmatch
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,17 +31,50 @@ def _relative(path_col: Column, root: str) -> Column:
     ).otherwise(bare)
 
 
+def _empty_files(spark: SparkSession, root: str, glob: str | None) -> list[str]:
+    """Relative paths of the zero-length files below ``root`` matching ``glob``.
+
+    Spark's file sources skip empty files, so they are taken from a listing
+    of the tree (file metadata only, as Spark's own file index does).
+    """
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = re.sub(_SCHEME, "", fs.makeQualified(base).toString()).rstrip("/") + "/"
+    found = []
+    listing = fs.listFiles(base, True)
+    while listing.hasNext():
+        status = listing.next()
+        name = status.getPath().getName()
+        if status.getLen() == 0 and (glob is None or fnmatch.fnmatchcase(name, glob)):
+            bare = re.sub(_SCHEME, "", status.getPath().toString())
+            found.append(bare[len(prefix):] if bare.startswith(prefix) else bare)
+    return found
+
+
+def _binary_files(spark: SparkSession, root: str, glob: str | None) -> DataFrame:
+    """``(path, content, length)`` of every file below ``root`` matching ``glob``, empty ones too."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    files = reader.load(root).select(
+        _relative(F.col("path"), root).alias("path"), "content", F.col("length").cast("bigint")
+    )
+    empty = _empty_files(spark, root, glob)
+    if not empty:
+        return files
+    blanks = spark.createDataFrame([(p, bytearray(), 0) for p in empty], "path string, content binary, length bigint")
+    return files.unionByName(blanks)
+
+
 def read_files_whole(spark: SparkSession, root: str, glob: str | None = DUMP_GLOB) -> DataFrame:
     """``(path, text)``: one row per file below ``root`` whose name matches ``glob``.
 
     The text is the file decoded as UTF-8 with nothing removed: byte-order
-    mark, CRs and the final newline stay.
+    mark, CRs and the final newline stay. Empty files give an empty text.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    df = reader.text(root, wholetext=True)
-    return df.select(_relative(F.col("_metadata.file_path"), root).alias("path"), F.col("value").alias("text"))
+    files = _binary_files(spark, root, glob)
+    return files.select("path", F.decode("content", "UTF-8").alias("text"))
 
 
 def line_array(text: Column) -> Column:
@@ -69,12 +103,12 @@ def load_lines(spark: SparkSession, root: str, glob: str = DUMP_GLOB) -> DataFra
 
 def audit_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per file below ``root``, dump or not: name class, encoding marks, line shape."""
-    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    raw = _binary_files(spark, root, None)
     text = F.decode(F.col("content"), "UTF-8")
     lines = line_array(text)
     name = F.substring_index(F.col("path"), "/", -1)
     return raw.select(
-        _relative(F.col("path"), root).alias("path"),
+        "path",
         name.rlike(DUMP_NAME_RE).alias("is_dump"),
         F.col("length").cast("bigint").alias("n_bytes"),
         (F.hex(F.substring("content", 1, 3)) == "EFBBBF").alias("has_bom"),
