@@ -11,14 +11,37 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+_COUNTS: dict[tuple, int] = {}
+
+
+def plan_key(df: DataFrame) -> tuple | None:
+    """A key for results derived from stored files: application, plan hash and input files.
+
+    Plans over in-memory data get no key, so nothing about them is remembered.
+    """
+    files = df.inputFiles()
+    if not files:
+        return None
+    return (df.sparkSession.sparkContext.applicationId, df.semanticHash(), tuple(sorted(files)))
+
+
+def row_count(df: DataFrame) -> int:
+    """``df.count()``, remembered per application for equal plans over the same files."""
+    key = plan_key(df)
+    if key is None:
+        return df.count()
+    if key not in _COUNTS:
+        _COUNTS[key] = df.count()
+    return _COUNTS[key]
+
+
 def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
 
     Counting runs a small job; callers pass tables that are already written
     (their count comes from file metadata) or cheap to compute.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if row_count(df) <= max_rows else df
 
 
 def anti_join_words(df: DataFrame, words: DataFrame, col: str = "word") -> DataFrame:

@@ -21,15 +21,13 @@ Two interchangeable strategies compute the same cut:
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wordmill.functions import is_han
-from wordmill.operators.joins import BROADCAST_MAX_ROWS, bounded
+from wordmill.operators.joins import BROADCAST_MAX_ROWS, bounded, plan_key, row_count
 
 MAX_MATCH = 8
 
@@ -55,8 +53,23 @@ def forward_max_match(word: str, entries: frozenset[str] | set[str], max_len: in
     return pieces
 
 
-def _broadcast_cutter(entries: Iterable[str], spark, max_len: int):
-    shared = spark.sparkContext.broadcast(frozenset(entries))
+_SHARED: dict[tuple, object] = {}
+
+
+def _shared_entries(entries: DataFrame):
+    """The entries as a broadcast set, built once per application for equal stored plans."""
+    spark = entries.sparkSession
+    key = plan_key(entries)
+    if key is not None and key in _SHARED:
+        return _SHARED[key]
+    local = frozenset(r.word for r in entries.select("word").toLocalIterator())
+    shared = spark.sparkContext.broadcast(local)
+    if key is not None:
+        _SHARED[key] = shared
+    return shared
+
+
+def _broadcast_cutter(shared, max_len: int):
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def cut(words: pd.Series) -> pd.Series:
@@ -135,11 +148,10 @@ def add_pieces(
     entry count is within the broadcast bound).
     """
     if method == "auto":
-        method = "broadcast" if entries.count() <= BROADCAST_MAX_ROWS else "join"
+        method = "broadcast" if row_count(entries) <= BROADCAST_MAX_ROWS else "join"
     w = F.col(word_col)
     if method == "broadcast":
-        local = [r.word for r in entries.select("word").toLocalIterator()]
-        cutter = _broadcast_cutter(local, df.sparkSession, max_len)
+        cutter = _broadcast_cutter(_shared_entries(entries), max_len)
         pieces: Column = cutter(F.when(is_han(w), w))
         return df.withColumn(out_col, F.coalesce(pieces, F.array(w)))
     if method == "join":

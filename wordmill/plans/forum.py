@@ -22,7 +22,7 @@ from wordmill.operators.tokens import drop_noise, fields, post_tokens
 from wordmill.operators.wordlists import clean_lexicon, dictionary, stop_set
 from wordmill.operators.joins import anti_join_words
 from wordmill.session import new_run_folder
-from wordmill.sources.tables import read_table, save_and_reload
+from wordmill.sources.tables import FORMATS, read_counts, read_table, save_and_reload, write_counts
 
 
 class Forum:
@@ -33,6 +33,10 @@ class Forum:
     broadcast, and every later stage reads them from storage.
     """
 
+    # Word lists already written in this application, by table folder: later
+    # jobs of the same session read them instead of preparing them again.
+    _prepared: dict[tuple[str, str, str], str] = {}
+
     def __init__(self, spark: SparkSession, tables: str, out: str | None = None):
         self.spark = spark
         self.tables = tables
@@ -44,15 +48,24 @@ class Forum:
     def save(self, df: DataFrame, name: str) -> DataFrame:
         return save_and_reload(df, f"{self.out}/{name}")
 
+    def _word_list(self, name: str, build) -> DataFrame:
+        key = (self.spark.sparkContext.applicationId, self.tables, name)
+        path = Forum._prepared.get(key)
+        if path is not None:
+            return self.spark.read.parquet(path)
+        table = self.save(build(), name)
+        Forum._prepared[key] = f"{self.out}/{name}"
+        return table
+
     @cached_property
     def stop(self) -> DataFrame:
         """The effective stop set, ``(word)``."""
-        return self.save(stop_set(self.table("stop_entries")), "stop_set")
+        return self._word_list("stop_set", lambda: stop_set(self.table("stop_entries")))
 
     @cached_property
     def lexicon(self) -> DataFrame:
         """The clean lexicon, ``(word, n_chars, first_added)``."""
-        return self.save(clean_lexicon(self.table("lexicon")), "lexicon")
+        return self._word_list("lexicon", lambda: clean_lexicon(self.table("lexicon")))
 
     @cached_property
     def entries(self) -> DataFrame:
@@ -158,3 +171,23 @@ def word_frequencies_per_post(spark: SparkSession, tables: str, out: str | None
     """``(post_id, word, n)``: counted words of each current post, written as a table."""
     forum = Forum(spark, tables, out)
     return forum.save(forum.counts(("post_id",)), "post_word_counts")
+
+
+def write_and_reload_counts(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """``(format, word, n)``: the forum counts written as Parquet, CSV and JSON and read back.
+
+    Each format goes to a new folder (an existing folder is never
+    overwritten) and is read back with the schema ``word STRING, n BIGINT``.
+    """
+    forum = Forum(spark, tables, out)
+    counts = forum.save(forum.counts(), "word_counts")
+    parts = []
+    for fmt in FORMATS:
+        path = f"{forum.out}/export-{fmt}"
+        write_counts(counts, path, fmt, mode="error")
+        back = read_counts(spark, path, "word string, n bigint", fmt)
+        parts.append(back.select(F.lit(fmt).alias("format"), "word", "n"))
+    out_df = parts[0]
+    for part in parts[1:]:
+        out_df = out_df.unionByName(part)
+    return out_df

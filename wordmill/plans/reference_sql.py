@@ -684,3 +684,8 @@ SELECT c.word, count(*) AS n,
        max(CAST(r.crawled_at AT TIME ZONE 'UTC' AS DATE)) AS last_seen
 FROM counted c JOIN rows_k r USING (rid) GROUP BY c.word
 """
+
+WRITE_AND_RELOAD_COUNTS = (
+    "SELECT f.format, w.word, w.n FROM (" + WORD_COUNTS + ") AS w, "
+    "(VALUES ('parquet'), ('csv'), ('json')) AS f(format)"
+)
