@@ -82,3 +82,10 @@ def test_job_matches_reference(spark, job, sql):
     folder = os.path.join(data_dir(), "sf0.001")
     got = Counter(tuple(_norm(x) for x in r) for r in job(spark, folder).collect())
     assert got == duck(folder, sql)
+
+
+def test_cooccurrence_with_small_blocks(spark, monkeypatch):
+    folder = os.path.join(data_dir(), "sf0.001")
+    monkeypatch.setattr(analytics, "PAIR_BLOCK_WORDS", 3)
+    got = Counter(tuple(_norm(x) for x in r) for r in analytics.word_cooccurrence_pairs(spark, folder).collect())
+    assert got == duck(folder, ref.WORD_COOCCURRENCE_PAIRS)

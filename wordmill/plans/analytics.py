@@ -71,14 +71,22 @@ def _pairs_of(counted: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return nxt.where(F.col("second").isNotNull())
 
 
+# Frequent words of one post per join block in the co-occurrence self-join.
+PAIR_BLOCK_WORDS = 256
+
+
 def word_cooccurrence_pairs(
     spark: SparkSession, tables: str, out: str | None = None, min_posts: int = 5
 ) -> DataFrame:
     """``(word_a, word_b, n_posts)``: word pairs held together by at least ``min_posts`` posts.
 
     A pair can only reach ``min_posts`` if both words do, so posts are first
-    reduced to their words with at least ``min_posts`` posts; pairs are formed
-    only among those, by a self-join on ``post_id``.
+    reduced to their words with at least ``min_posts`` posts, and pairs are
+    formed only among those. The self-join is keyed by post and by a block
+    pair: a post with ``m`` such words is split into ``ceil(m / 256)`` hash
+    blocks, and each block pair is joined in its own task. A very long post
+    is therefore spread over many tasks instead of producing all its pairs in
+    one.
     """
     forum = Forum(spark, tables, out)
     per_post = forum.save(forum.counts(("post_id",)).select("post_id", "word"), "post_words")
@@ -86,9 +94,23 @@ def word_cooccurrence_pairs(
         F.col("n_posts") >= min_posts
     )
     kept = per_post.join(frequent.select("word"), "word", "left_semi")
-    a = kept.select("post_id", F.col("word").alias("word_a"))
-    b = kept.select("post_id", F.col("word").alias("word_b"))
-    pairs = a.join(b, "post_id").where(F.col("word_a") < F.col("word_b"))
+    sizes = kept.groupBy("post_id").agg(
+        (F.floor((F.count(F.lit(1)) - 1) / PAIR_BLOCK_WORDS) + 1).cast("int").alias("blocks")
+    )
+    blocked = kept.join(sizes, "post_id").withColumn(
+        "block", F.pmod(F.xxhash64("word"), F.col("blocks")).cast("int")
+    )
+    blocked = forum.save(blocked, "blocked_post_words")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    a = blocked.select("post_id", F.col("block").alias("ba"), other.alias("bb"), F.col("word").alias("word_a"))
+    b = blocked.select("post_id", other.alias("ba"), F.col("block").alias("bb"), F.col("word").alias("word_b"))
+    a = a.where(F.col("ba") <= F.col("bb"))
+    b = b.where(F.col("ba") <= F.col("bb"))
+    joined = a.join(b, ["post_id", "ba", "bb"])
+    # Across two blocks each pair meets once, in either order; within a block, twice.
+    pairs = joined.where((F.col("ba") < F.col("bb")) | (F.col("word_a") < F.col("word_b"))).select(
+        F.least("word_a", "word_b").alias("word_a"), F.greatest("word_a", "word_b").alias("word_b")
+    )
     counted = pairs.groupBy("word_a", "word_b").agg(F.count(F.lit(1)).alias("n_posts"))
     return counted.where(F.col("n_posts") >= min_posts)
 
