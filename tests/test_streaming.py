@@ -38,3 +38,18 @@ def test_stream_in_two_runs_equals_batch(spark, tmp_path):
     rows = posts.dropDuplicates(["post_id", "crawled_at"])
     expected = count_words(post_tokens(rows, ()).drop("field", "pos"), entries=forum.entries, stop=forum.stop)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_incremental_merge_is_restartable(spark, tmp_path):
+    from wordmill.plans.incremental import committed_batches, merge_crawl_batches
+
+    tables = os.path.join(data_dir(), "sf0.001")
+    store = str(tmp_path / "store")
+    weekly = sorted(map(tuple, merge_crawl_batches(spark, tables, store, days_per_batch=7).collect()))
+    marks = committed_batches(spark, store)
+    again = sorted(map(tuple, merge_crawl_batches(spark, tables, store, days_per_batch=7).collect()))
+    assert again == weekly and committed_batches(spark, store) == marks
+    monthly = sorted(
+        map(tuple, merge_crawl_batches(spark, tables, str(tmp_path / "other"), days_per_batch=40).collect())
+    )
+    assert monthly == weekly
