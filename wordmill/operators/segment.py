@@ -152,7 +152,8 @@ def add_pieces(
     w = F.col(word_col)
     if method == "broadcast":
         cutter = _broadcast_cutter(_shared_entries(entries), max_len)
-        pieces: Column = cutter(F.when(is_han(w), w))
+        # Single characters cannot be cut further and never reach Python.
+        pieces: Column = cutter(F.when(is_han(w) & (F.length(w) > 1), w))
         return df.withColumn(out_col, F.coalesce(pieces, F.array(w)))
     if method == "join":
         cuts = _relational_cuts(df.select(w.alias("word")), entries, max_len)
