@@ -47,7 +47,8 @@ def test_misra_gries_summary_bound():
 
     words = ["a"] * 50 + ["b"] * 30 + [f"w{i}" for i in range(200)]
     batches = [pd.DataFrame({"word": words[i : i + 37]}) for i in range(0, len(words), 37)]
-    (summary,) = list(sketches._misra_gries(iter(batches), 9))
+    summary, total = list(sketches._misra_gries(iter(batches), 9))
+    assert total.c.tolist() == [len(words)]
     est = dict(zip(summary.word, summary.c))
     assert len(est) <= 9
     for w, n in Counter(words).items():

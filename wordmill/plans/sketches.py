@@ -41,13 +41,17 @@ def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.
     true count and at least the true count minus rows / (capacity + 1).
     """
     counters = pd.Series(dtype="int64")
+    rows = 0
     for batch in batches:
+        rows += len(batch)
         counts = batch["word"].value_counts()
         counters = counters.add(counts, fill_value=0).astype("int64")
         if len(counters) > capacity:
             cut = counters.nlargest(capacity + 1).iloc[-1]
             counters = counters[counters > cut] - cut
     yield pd.DataFrame({"word": counters.index.astype(object), "c": counters.to_numpy(dtype="int64")})
+    # The partition's row count, under a null word, gives the total without a second pass.
+    yield pd.DataFrame({"word": [None], "c": [rows]})
 
 
 def approx_heavy_hitters(
@@ -64,13 +68,15 @@ def approx_heavy_hitters(
     over all tasks), and words estimated at ``(phi - eps) * T`` or more are
     reported. Memory per task and the shuffle are bounded by the counter count.
     """
-    counted = Forum(spark, tables, out).counted().select("word")
+    forum = Forum(spark, tables, out)
+    counted = forum.counted().select("word")
     capacity = int(1 / eps)
-    summaries = counted.mapInPandas(
-        lambda it: _misra_gries(it, capacity), schema="word string, c long"
+    summaries = forum.save(
+        counted.mapInPandas(lambda it: _misra_gries(it, capacity), schema="word string, c long"),
+        "heavy_hitter_summaries",
     )
-    estimates = summaries.groupBy("word").agg(F.sum("c").alias("approx_n"))
-    total = counted.select(F.count(F.lit(1))).scalar()
+    estimates = summaries.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("c").alias("approx_n"))
+    total = summaries.where(F.col("word").isNull()).select(F.sum("c")).scalar()
     return estimates.where(F.col("approx_n") >= F.lit(phi - eps) * total).select(
         "word", F.col("approx_n").cast("bigint")
     )
