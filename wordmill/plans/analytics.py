@@ -21,6 +21,10 @@ from wordmill.operators.wordlists import clean_words, dictionary
 from wordmill.plans.forum import Forum
 
 
+# Word-level tables (one row per distinct word) are broadcast up to this size.
+VOCABULARY_BROADCAST_ROWS = 1_000_000
+
+
 def _scalar(df: DataFrame):
     """A one-row, one-column aggregate as a scalar subquery expression."""
     return df.scalar()
@@ -43,7 +47,8 @@ def tfidf_keywords_per_post(spark: SparkSession, tables: str, out: str | None =
     per_post = forum.save(forum.counts(("post_id",)), "post_word_counts")
     n_docs = _scalar(per_post.select(F.count_distinct("post_id")))
     df = per_post.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    scored = per_post.join(df, "word").select(
+    # One row per word: broadcast while the vocabulary is within bound, else shuffle.
+    scored = per_post.join(bounded(df, VOCABULARY_BROADCAST_ROWS), "word").select(
         "post_id", "word", (F.col("n") * F.ln(n_docs / F.col("df"))).alias("score")
     )
     ranked = rank_within(scored, ["post_id"], [F.desc("score"), F.asc("word")], k)
@@ -182,7 +187,7 @@ def distinctive_words_per_board(
     frequent = per_board.where(F.col("n") >= min_count).withColumnRenamed("n", "n_b")
     scored = (
         frequent.join(board_total, "board_id")
-        .join(overall, "word")
+        .join(bounded(overall, VOCABULARY_BROADCAST_ROWS), "word")
         .withColumn("lift", (F.col("n_b") / F.col("t_b")) / (F.col("n") / total))
     )
     ranked = rank_within(scored, ["board_id"], [F.desc("lift"), F.asc("word")], k)
