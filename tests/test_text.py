@@ -108,3 +108,19 @@ def test_null_and_empty_give_no_tokens(spark):
 def test_tokens_never_hold_space(spark):
     toks = tokenize(posts_df(spark), "text", keys=["doc_id"])
     assert toks.where(F.col("word").rlike(r"\s") | (F.length("word") == 0)).count() == 0
+
+
+def test_utc_dates_ignore_session_time_zone(spark):
+    import datetime as dt
+
+    from wordmill.functions import utc_date, utc_month
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        instant = dt.datetime(2025, 4, 1, 2, 30, tzinfo=dt.timezone.utc)
+        df = spark.createDataFrame([(instant,)], "ts timestamp")
+        day, month = df.select(utc_date("ts"), utc_month("ts")).first()
+        assert (day, month) == (dt.date(2025, 4, 1), dt.date(2025, 4, 1))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
