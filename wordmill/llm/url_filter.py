@@ -15,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordmill.session import new_run_folder
+from wordmill.sources.tables import save_and_reload
+
 # Path segments that form levels of the tree; what lies deeper is one last segment.
 LEVELS = 3
 # A segment stays literal if it holds this share of its branch, else it becomes "*".
@@ -55,8 +58,11 @@ def _shape(path: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(path, r"(?i)\b(?=[a-f]*[0-9])[0-9a-f]{16,}\b", "f"), "[0-9]+", "0")
 
 
-def _templates(shapes: DataFrame) -> DataFrame:
-    """Add ``template`` to rows of (host, shape, n, ...), by growing each host's tree level by level."""
+def _templates(shapes: DataFrame, folder: str) -> DataFrame:
+    """Add ``template`` to rows of (host, shape, n, ...), by growing each host's tree level by level.
+
+    Each level is saved, as the next one reads it several times.
+    """
     parts = F.split("shape", "/", LEVELS + 1)
     tree = shapes.withColumn("template", F.lit("")).withColumn("parts", parts)
     for level in range(1, LEVELS + 1):
@@ -74,7 +80,7 @@ def _templates(shapes: DataFrame) -> DataFrame:
             "template",
             F.when(F.col("part").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), grown)),
         )
-        tree = tree.drop("part", "literal")
+        tree = save_and_reload(tree.drop("part", "literal"), f"{folder}/level-{level}")
     return tree.drop("parts")
 
 
@@ -131,8 +137,10 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], page_id: str = "page_id"
         F.count("rule").alias("labelled"),
         F.count_if(F.col("rule").isin(blocking)).alias("blocked"),
     )
-    templates = _templates(shapes)
+    folder = new_run_folder(pages.sparkSession, "url-templates")
+    templates = _templates(save_and_reload(shapes, f"{folder}/shapes"), folder)
     judged = templates.select("host", "shape", "template").join(_shares(templates), ["host", "template"])
+    judged = save_and_reload(judged, f"{folder}/judged")
     verdict = F.when(F.col("rule").isin(blocking), "block").when(F.col("rule").isNotNull(), "allow")
     learned = F.when(F.col("share") >= 0.5, "block").otherwise("allow")
     return split.join(judged, ["host", "shape"], "left").select(
