@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 # Text that is split and joined at a time; a longer single text goes alone.
 PART_BYTES = 16_000_000
 # Distinct chunks that a worker process remembers, about 200 bytes each.
-KEPT_CHUNKS = 1_000_000
+KEPT_CHUNKS = 2_000_000
 
 
 def parts(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
@@ -52,8 +52,8 @@ class DistinctChunks:
         if len(self._known) > KEPT_CHUNKS:
             self._known.clear()
         new = [c for c in chunks if c not in self._known]
-        for first in range(0, len(new), 50_000):
-            part = new[first : first + 50_000]
+        for first in range(0, len(new), 200_000):
+            part = new[first : first + 200_000]
             for chunk, ids in zip(part, self._encode(part)):
                 self._known[chunk] = array("i", ids).tobytes()
         return [self._known[c] for c in chunks]

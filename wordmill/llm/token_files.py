@@ -15,6 +15,7 @@ at most an unlisted file and never a wrong result.
 from __future__ import annotations
 
 import functools
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -31,6 +32,8 @@ from wordmill.sources.tables import save_and_reload
 
 SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 128
+# ">" may end a special token, which is one id.
+_WORD_AND_MARKS = re.compile(r"([A-Za-z]+)([!-/:-=?@\[-`{-~]*)")
 
 
 def _schema(length: int) -> pa.Schema:
@@ -100,7 +103,12 @@ class TokenFile:
 
 
 class WordTokenizer:
-    """A tokenizer file whose tokens never cross white space, applied to batches."""
+    """A tokenizer file applied to batches.
+
+    For tokenizers that ignore case and white space and never join a letter to the
+    punctuation after it. New chunks are then cut once more, so that a word has one
+    entry whatever its capitals and the marks that follow it.
+    """
 
     def __init__(self, definition: str):
         import tokenizers
@@ -109,7 +117,11 @@ class WordTokenizer:
         self._chunks = DistinctChunks(self._encode)
 
     def _encode(self, chunks: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        cut = [(m[1].lower(), m[2]) if (m := _WORD_AND_MARKS.fullmatch(c)) else (c, "") for c in chunks]
+        distinct = list({part for parts in cut for part in parts})
+        encoded = self.tokenizer.encode_batch_fast(distinct, add_special_tokens=False)
+        ids = {part: e.ids for part, e in zip(distinct, encoded)}
+        return [ids[word] + ids[marks] for word, marks in cut]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end_id``, and the texts' offsets into them."""
