@@ -316,7 +316,8 @@ def group_near_duplicates(
     groups = components(links.unionByName(more)).select(F.col("node").alias("id"), "component")
     by_words = classes.join(groups, "id", "left").select("words", F.coalesce("component", "id").alias("group_id"))
     result = signed.select("id", "words").join(by_words, "words", "left")
-    result = result.select("id", F.coalesce("group_id", "id").alias("group_id"))
+    group = F.when(F.col("id").isNotNull(), F.coalesce("group_id", "id"))
+    result = result.select("id", group.alias("group_id"))
     return result.select(
         F.col("id").alias("doc_id"), "group_id", (F.col("id").eqNullSafe(F.col("group_id"))).alias("kept")
     )
