@@ -14,13 +14,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text that is split and joined at a time; a longer single text goes alone.
-PART_BYTES = 16_000_000
+PART_BYTES = 6_000_000
 # Distinct chunks that a worker process remembers, about 200 bytes each.
-KEPT_CHUNKS = 2_000_000
+KEPT_CHUNKS = 500_000
 
 
-def parts(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch that hold a bounded amount of text each."""
+def parts(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
+    """Slices of a batch that hold a bounded amount of text each, to bound a task's memory."""
     first, size = 0, 0
     for i, length in enumerate(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_pylist()):
         if size and size + length > PART_BYTES:

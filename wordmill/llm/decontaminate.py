@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordmill.llm.chunks import parts
 from wordmill.llm.words import mix, word_hashes
 
 MIN_WORDS = 5
@@ -206,8 +207,8 @@ def _scan(source: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts = shipped.value
         items = _Items(ids, pa.array(texts, pa.string()), similarity)
-        for batch in batches:
-            words, offsets = word_hashes(batch.column(1))
+        for batch in (part for whole in batches for part in parts(whole)):
+            words, offsets = word_hashes(batch.column("text"))
             found = list(_matches(items, words, offsets)) if items.kinds and len(words) else []
             docs = batch.column(0).take(pa.array([f[0] for f in found], pa.int64()))
             yield pa.RecordBatch.from_arrays(

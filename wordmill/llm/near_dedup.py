@@ -32,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordmill.llm.chunks import parts
 from wordmill.llm.graph import components
 from wordmill.llm.words import mix, shingle_hashes, word_hashes
 from wordmill.session import new_run_folder
@@ -103,6 +104,30 @@ def similarity(a: np.ndarray, wa: np.ndarray, b: np.ndarray, wb: np.ndarray) ->
     return shared / total if total else 0.0
 
 
+def similarities(own: tuple, others: tuple) -> np.ndarray:
+    """Weighted Jaccard similarity of each text of one side with each of the other.
+
+    Both sides are given as by :meth:`Weights.profiles`.
+    """
+    s, w, o, _ = own
+    t, v, p, _ = others
+    n, m = len(o) - 1, len(p) - 1
+    sums_own, sums_others = (
+        np.bincount(np.repeat(np.arange(len(x) - 1), np.diff(x)), y, len(x) - 1) for x, y in ((o, w), (p, v))
+    )
+    order = np.argsort(t, kind="stable")
+    t, v, owner = t[order], v[order], np.repeat(np.arange(m), np.diff(p))[order]
+    shared = np.zeros((n, m))
+    for i in range(n):
+        a, wa = s[o[i] : o[i + 1]], w[o[i] : o[i + 1]]
+        low = np.searchsorted(t, a, "left")
+        times = np.searchsorted(t, a, "right") - low
+        at = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+        shared[i] = np.bincount(owner[at], np.minimum(np.repeat(wa, times), v[at]), m)
+    total = sums_own[:, None] + sums_others[None, :] - shared
+    return np.divide(shared, total, out=np.zeros((n, m)), where=total > 0)
+
+
 class Sampler:
     """Improved consistent weighted sampling, with its random numbers read from tables."""
 
@@ -140,7 +165,7 @@ class Sampler:
         return keys
 
 
-def common_buckets(documents: DataFrame, text: str = "text") -> tuple[dict[int, int], int]:
+def common_buckets(documents: DataFrame) -> tuple[dict[int, int], int]:
     """Buckets of shingles that at least a thousandth of the documents hold, and the documents.
 
     At most 1,000 times the mean number of shingles of a document can be that common.
@@ -149,9 +174,9 @@ def common_buckets(documents: DataFrame, text: str = "text") -> tuple[dict[int,
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(1 << BUCKET_BITS, np.int64)
         rows = 0
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole)):
             rows += batch.num_rows
-            shingles, offsets = shingle_hashes(*word_hashes(batch.column(0)))
+            shingles, offsets = shingle_hashes(*word_hashes(batch.column("text")))
             buckets = _bucket(shingles)
             for a, b in zip(offsets[:-1], offsets[1:]):
                 totals[np.unique(buckets[a:b])] += 1
@@ -160,7 +185,7 @@ def common_buckets(documents: DataFrame, text: str = "text") -> tuple[dict[int,
             [pa.array(np.append(used, -1)), pa.array(np.append(totals[used], rows))], names=["bucket", "n"]
         )
 
-    counts = documents.select(text).mapInArrow(count, "bucket long, n long")
+    counts = documents.select("text").mapInArrow(count, "bucket long, n long")
     counts = save_and_reload(
         counts.groupBy("bucket").agg(F.sum("n").alias("n")),
         new_run_folder(documents.sparkSession, "shingle-buckets"),
@@ -173,8 +198,8 @@ def common_buckets(documents: DataFrame, text: str = "text") -> tuple[dict[int,
 def _signatures(documents: DataFrame, shipped) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, sampler = Weights(*shipped.value), Sampler()
-        for batch in batches:
-            shingles, w, offsets, keys = weights.profiles(batch.column(1))
+        for batch in (part for whole in batches for part in parts(whole)):
+            shingles, w, offsets, keys = weights.profiles(batch.column("text"))
             bands = sampler.bands(shingles, w, offsets).astype(np.int64)
             blank = np.diff(offsets) == 0
             yield pa.RecordBatch.from_arrays(
@@ -200,8 +225,7 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, shipped, threshold: float
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = Weights(*shipped.value)
         for batch in batches:
-            for start in range(0, batch.num_rows, 1024):
-                part = batch.slice(start, 1024)
+            for part in parts(batch, "text_a"):
                 hubs = part.column("text_b").dictionary_encode()
                 s, w, o, _ = weights.profiles(part.column("text_a"))
                 hs, hw, ho, _ = weights.profiles(hubs.dictionary)
@@ -237,10 +261,10 @@ def _block_links(members: DataFrame, texts: DataFrame, shipped, threshold: float
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         weights = Weights(*shipped.value)
         own, others = group[group.rest], group[~group.rest]
-        s, w, o, _ = weights.profiles(pa.array(own.text, pa.string()))
-        t, v, p, _ = weights.profiles(pa.array(others.text, pa.string()))
-        sums_s = np.add.reduceat(np.append(w, 0), o[:-1])
-        sums_t = np.add.reduceat(np.append(v, 0), p[:-1])
+        near = similarities(
+            weights.profiles(pa.array(own.text, pa.string())), weights.profiles(pa.array(others.text, pa.string()))
+        )
+        components = own.component.to_numpy(), others.component.to_numpy()
         joined = {int(c): int(c) for c in group.component.unique()}
 
         def root(c: int) -> int:
@@ -249,17 +273,12 @@ def _block_links(members: DataFrame, texts: DataFrame, shipped, threshold: float
             return c
 
         found = []
-        for i, (a, ca) in enumerate(zip(own.id, own.component)):
-            for j, (b, cb) in enumerate(zip(others.id, others.component)):
-                least, most = sorted((sums_s[i], sums_t[j]))
-                if root(ca) == root(cb) or least < threshold * most:
-                    continue
-                if (
-                    similarity(s[o[i] : o[i + 1]], w[o[i] : o[i + 1]], t[p[j] : p[j + 1]], v[p[j] : p[j + 1]])
-                    >= threshold
-                ):
-                    joined[root(ca)] = root(cb)
-                    found.append((a, b))
+        similar = (near >= threshold) & (components[0][:, None] != components[1][None, :])
+        for i, j in np.argwhere(similar).tolist():
+            a, b = root(int(components[0][i])), root(int(components[1][j]))
+            if a != b:
+                joined[a] = b
+                found.append((own.id.iloc[i], others.id.iloc[j]))
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return rows.groupBy("bucket", "block", "other").applyInPandas(compare, "a long, b long")

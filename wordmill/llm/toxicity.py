@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordmill.llm.chunks import parts
 from wordmill.llm.words import mix
 from wordmill.session import new_run_folder
 from wordmill.sources.tables import save_and_reload
@@ -114,7 +115,7 @@ def _expression_counts(labelled: DataFrame) -> DataFrame:
     """(word, toxic, ordinary): how often each expression occurs in each class."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole)):
             words, codes, offsets = expressions(batch.column(0))
             toxic = np.repeat(batch.column(1).to_numpy(zero_copy_only=False), np.diff(offsets)).astype(bool)
             in_toxic = np.bincount(codes[toxic], minlength=len(words))
@@ -237,7 +238,7 @@ class ToxicityModel:
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             evidence = Evidence(*shipped.value)
-            for batch in batches:
+            for batch in (part for whole in batches for part in parts(whole)):
                 columns = [pa.array(evidence.strongest(batch.column(0))), *batch.columns[1:]]
                 yield pa.RecordBatch.from_arrays(columns, names=["evidence", *batch.schema.names[1:]])
 
