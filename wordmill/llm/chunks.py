@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 # Text that is split and joined at a time; a longer single text goes alone.
 PART_BYTES = 6_000_000
 # Distinct chunks that a worker process remembers, about 200 bytes each.
-KEPT_CHUNKS = 500_000
+KEPT_CHUNKS = 800_000
 
 
 def parts(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
