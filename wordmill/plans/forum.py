@@ -30,17 +30,25 @@ class Forum:
 
     ``stop`` and ``lexicon`` are written as tables on first use and read back,
     so their (small) size is known from file metadata before they are
-    broadcast, and every later stage reads them from storage.
+    broadcast, and every later stage reads them from storage. A caller that has
+    prepared them before can pass them in instead.
     """
 
-    # Word lists already written in this application, by table folder: later
-    # jobs of the same session read them instead of preparing them again.
-    _prepared: dict[tuple[str, str, str], str] = {}
-
-    def __init__(self, spark: SparkSession, tables: str, out: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables: str,
+        out: str | None = None,
+        stop: DataFrame | None = None,
+        lexicon: DataFrame | None = None,
+    ):
         self.spark = spark
         self.tables = tables
         self.out = out or new_run_folder(spark, "forum")
+        if stop is not None:
+            self.stop = stop
+        if lexicon is not None:
+            self.lexicon = lexicon
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables, name)
@@ -48,24 +56,15 @@ class Forum:
     def save(self, df: DataFrame, name: str) -> DataFrame:
         return save_and_reload(df, f"{self.out}/{name}")
 
-    def _word_list(self, name: str, build) -> DataFrame:
-        key = (self.spark.sparkContext.applicationId, self.tables, name)
-        path = Forum._prepared.get(key)
-        if path is not None:
-            return self.spark.read.parquet(path)
-        table = self.save(build(), name)
-        Forum._prepared[key] = f"{self.out}/{name}"
-        return table
-
     @cached_property
     def stop(self) -> DataFrame:
         """The effective stop set, ``(word)``."""
-        return self._word_list("stop_set", lambda: stop_set(self.table("stop_entries")))
+        return self.save(stop_set(self.table("stop_entries")), "stop_set")
 
     @cached_property
     def lexicon(self) -> DataFrame:
         """The clean lexicon, ``(word, n_chars, first_added)``."""
-        return self._word_list("lexicon", lambda: clean_lexicon(self.table("lexicon")))
+        return self.save(clean_lexicon(self.table("lexicon")), "lexicon")
 
     @cached_property
     def entries(self) -> DataFrame:
@@ -157,6 +156,17 @@ def count_words_per_board(spark: SparkSession, tables: str, out: str | None = No
     return forum.save(forum.counts(("board_id",)), "board_word_counts")
 
 
+def word_count_by_city(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """``(city, word, n)``: counts of each board's city, to compare vocabularies across cities.
+
+    Boards without a city, and boards missing from ``boards``, form one group with a null city.
+    """
+    forum = Forum(spark, tables, out)
+    cities = forum.table("boards").select("board_id", "city")
+    per_board = forum.counts(("board_id",)).join(cities, "board_id", "left")
+    return per_board.groupBy("city", "word").agg(F.sum("n").alias("n"))
+
+
 def top_words_per_board(spark: SparkSession, tables: str, out: str | None = None, k: int = 20) -> DataFrame:
     """``(board_id, rank, word, n)``: the ``k`` most frequent counted words of each board."""
     return top_words_by(Forum(spark, tables, out).counts(("board_id",)), ["board_id"], k)

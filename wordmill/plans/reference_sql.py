@@ -187,6 +187,12 @@ SELECT cur.board_id, counted.word, count(*) AS n
 FROM counted JOIN cur USING (post_id) GROUP BY cur.board_id, counted.word
 """
 
+CITY_WORD_COUNTS = POSTS + """
+SELECT boards.city, counted.word, count(*) AS n
+FROM counted JOIN cur USING (post_id) LEFT JOIN boards ON boards.board_id = cur.board_id
+GROUP BY boards.city, counted.word
+"""
+
 TOP_WORDS_PER_BOARD = POSTS + f"""
 , bc AS (
   SELECT cur.board_id, counted.word, count(*) AS n

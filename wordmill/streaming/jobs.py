@@ -94,9 +94,11 @@ def stream_apply_post_edits(
     forum = Forum(spark, tables)
     base_path = f"{state}-base"
     log = f"{state}-edit-log"
-    if not _exists(spark, base_path):
+    # Each table is complete only with its marker, so a stop between the two is made good.
+    if not _exists(spark, f"{base_path}/_SUCCESS"):
         current = forum.current().select("post_id", "title", "body", "crawled_at")
         current.write.mode("overwrite").parquet(base_path)
+    if not _exists(spark, f"{table}/batch_id=-1/_SUCCESS"):
         initial = merge_edits(spark.read.parquet(base_path), spark.createDataFrame([], EDITS_SCHEMA))
         initial.write.mode("overwrite").parquet(f"{table}/batch_id=-1")
     base = spark.read.parquet(base_path)
@@ -128,7 +130,6 @@ def stream_dump_word_counts(
     files = (
         spark.readStream.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", DUMP_GLOB)
-        .option("wholetext", "true")
         .option("maxFilesPerTrigger", files_per_batch)
         .text(dumps)
     )
