@@ -40,16 +40,55 @@ def test_stream_in_two_runs_equals_batch(spark, tmp_path):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
-def test_incremental_merge_is_restartable(spark, tmp_path):
-    from wordmill.plans.incremental import committed_batches, merge_crawl_batches
+def test_incremental_merge_takes_late_dates_once(spark, tmp_path):
+    from wordmill.functions import utc_date
+    from wordmill.plans.incremental import last_version, merge_crawl_batches, merged_dates
 
     tables = os.path.join(data_dir(), "sf0.001")
+    whole = sorted(map(tuple, merge_crawl_batches(spark, tables, str(tmp_path / "whole")).collect()))
+
+    posts = spark.read.parquet(f"{tables}/posts.parquet")
+    days = sorted({r[0] for r in posts.select(utc_date("crawled_at").alias("d")).collect()})
+    late = days[3::7]
+    folder = str(tmp_path / "tables")
+    for name in ("stop_entries", "lexicon"):
+        spark.read.parquet(f"{tables}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    day = utc_date("crawled_at")
+    posts.where(~day.isin(late)).write.parquet(f"{folder}/posts.parquet")
     store = str(tmp_path / "store")
-    weekly = sorted(map(tuple, merge_crawl_batches(spark, tables, store, days_per_batch=7).collect()))
-    marks = committed_batches(spark, store)
-    again = sorted(map(tuple, merge_crawl_batches(spark, tables, store, days_per_batch=7).collect()))
-    assert again == weekly and committed_batches(spark, store) == marks
-    monthly = sorted(
-        map(tuple, merge_crawl_batches(spark, tables, str(tmp_path / "other"), days_per_batch=40).collect())
-    )
-    assert monthly == weekly
+    merge_crawl_batches(spark, folder, store, days_per_batch=150)
+    posts.where(day.isin(late)).write.mode("append").parquet(f"{folder}/posts.parquet")
+    assert sorted(map(tuple, merge_crawl_batches(spark, folder, store).collect())) == whole
+    version = last_version(spark, store)
+    assert merged_dates(spark, store) == days
+    assert sorted(map(tuple, merge_crawl_batches(spark, folder, store).collect())) == whole
+    assert last_version(spark, store) == version
+
+
+def test_edit_stream_survives_a_stop_before_its_first_table(spark, tmp_path):
+    tables = os.path.join(data_dir(), "sf0.001")
+    source, state, table = (str(tmp_path / n) for n in ("edits", "state", "table"))
+    spark.read.parquet(f"{tables}/post_edits.parquet").write.parquet(source)
+    current = Forum(spark, tables).current().select("post_id", "title", "body", "crawled_at")
+    current.write.parquet(f"{state}-base")  # the job stopped right after this table
+    found = jobs.stream_apply_post_edits(spark, source, tables, state, table)
+    assert found.count() == current.count()
+
+
+def test_daily_windows_keep_rows_that_arrive_in_order(spark, tmp_path):
+    tables = os.path.join(data_dir(), "sf0.001")
+    posts = spark.read.parquet(f"{tables}/posts.parquet").where("crawled_at < posted_at + interval 2 days")
+    source = str(tmp_path / "landing")
+    state, table = str(tmp_path / "state"), str(tmp_path / "table")
+    for low, high in (("2025-01-01", "2025-09-01"), ("2025-09-01", "2027-01-01")):
+        part = posts.where((F.col("crawled_at") >= low) & (F.col("crawled_at") < high))
+        part.write.mode("append").parquet(source)
+        found = jobs.stream_daily_word_counts(spark, source, tables, state, table, files_per_batch=100)
+    forum = Forum(spark, tables)
+    rows = posts.dropDuplicates(["post_id", "crawled_at"]).withColumn("day", F.to_date("posted_at"))
+    tokens = post_tokens(rows, ("day",)).drop("field", "pos")
+    expected = count_words(tokens, ("day",), entries=forum.entries, stop=forum.stop)
+    closed = found.agg(F.max("day")).first()[0]
+    assert (expected.agg(F.max("day")).first()[0] - closed).days <= 5
+    expected = expected.where(F.col("day") <= closed)
+    assert sorted(map(tuple, found.select("day", "word", "n").collect())) == sorted(map(tuple, expected.collect()))

@@ -1,9 +1,9 @@
-"""Keep a stored word-count table current by merging crawl batches into it.
+"""Keep a stored word-count table current by merging crawl dates into it.
 
-The store holds one full version of the table per merged batch
-(``version=<last crawl date merged>``) and a commit marker per batch; a run
-resumes after the last committed batch, so a restart neither skips nor
-repeats one, and merging a batch again is a no-op.
+The store holds numbered versions. A version is the word table, the list of every
+crawl date merged so far, and a commit marker written last. A run starts from the last
+committed version and merges exactly the dates that are not on its list, so a restart
+neither skips nor repeats one, and a date that lands late is merged when it arrives.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from wordmill.functions import utc_date
 from wordmill.operators.counts import count_words
 from wordmill.operators.tokens import post_tokens
 from wordmill.plans.forum import Forum
+from wordmill.session import new_run_folder
 
 
 def _fs(spark: SparkSession, path: str):
@@ -25,17 +26,24 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_batches(spark: SparkSession, store: str) -> list[dt.date]:
-    """Last crawl dates of the batches already merged into ``store``, in order."""
+def last_version(spark: SparkSession, store: str) -> int:
+    """The last committed version of ``store``; 0 if there is none."""
     hpath, fs = _fs(spark, f"{store}/_commits")
     if not fs.exists(hpath):
+        return 0
+    return max((int(s.getPath().getName()) for s in fs.listStatus(hpath)), default=0)
+
+
+def merged_dates(spark: SparkSession, store: str) -> list[dt.date]:
+    """The crawl dates that ``store`` holds, in order."""
+    version = last_version(spark, store)
+    if not version:
         return []
-    names = [s.getPath().getName() for s in fs.listStatus(hpath)]
-    return sorted(dt.date.fromisoformat(n) for n in names)
+    return sorted(r.crawl_date for r in spark.read.parquet(f"{store}/version={version}/dates").collect())
 
 
-def _commit(spark: SparkSession, store: str, last: dt.date) -> None:
-    hpath, fs = _fs(spark, f"{store}/_commits/{last.isoformat()}")
+def _commit(spark: SparkSession, store: str, version: int) -> None:
+    hpath, fs = _fs(spark, f"{store}/_commits/{version}")
     fs.create(hpath, True).close()
 
 
@@ -64,35 +72,40 @@ def merge_counts(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def merge_crawl_batches(
-    spark: SparkSession, tables: str, store: str, days_per_batch: int = 1
+    spark: SparkSession, tables: str, store: str, days_per_batch: int | None = None
 ) -> DataFrame:
-    """Merge every not yet merged crawl date of ``posts`` into ``store``, in date order.
+    """Merge every crawl date of ``posts`` that ``store`` lacks, and return the stored table.
 
-    Dates are merged ``days_per_batch`` at a time (a daily job uses 1); the
-    result does not depend on the batch size. Returns the stored table.
+    All such dates are counted in one pass, or ``days_per_batch`` at a time, oldest
+    first; the result does not depend on it. Rows that arrive for a date already merged
+    belong to no new date and are left out.
     """
-    forum = Forum(spark, tables, f"{store}/_work")
+    forum = Forum(spark, tables, new_run_folder(spark, "crawl-merge"))
     posts = forum.table("posts")
-    done = committed_batches(spark, store)
-    last = done[-1] if done else None
-    dates = posts.select(utc_date("crawled_at").alias("d")).distinct()
-    if last is not None:
-        dates = dates.where(F.col("d") > F.lit(last))
-    pending = sorted(r.d for r in dates.collect())
-    schema = "word string, n bigint, first_seen date, last_seen date"
+    version, done = last_version(spark, store), merged_dates(spark, store)
+    days = posts.select(utc_date("crawled_at").alias("d")).distinct()
+    pending = sorted({r.d for r in days.collect()} - set(done))
     stored = (
-        spark.read.parquet(f"{store}/version={last.isoformat()}")
-        if last is not None
-        else spark.createDataFrame([], schema)
+        spark.read.parquet(f"{store}/version={version}/words")
+        if version
+        else spark.createDataFrame([], "word string, n bigint, first_seen date, last_seen date")
     )
-    for i in range(0, len(pending), days_per_batch):
-        chunk = pending[i : i + days_per_batch]
-        lo, hi = chunk[0], chunk[-1]
-        day = utc_date("crawled_at")
-        batch = posts.where((day >= F.lit(lo)) & (day <= F.lit(hi)))
+    for i in range(0, len(pending), days_per_batch or max(1, len(pending))):
+        chunk = pending[i : i + (days_per_batch or len(pending))]
+        # The range on the stored column reaches the scan; the list picks the dates.
+        start, end = (_utc_start(d) for d in (chunk[0], chunk[-1] + dt.timedelta(days=1)))
+        batch = posts.where((F.col("crawled_at") >= start) & (F.col("crawled_at") < end))
+        batch = batch.where(utc_date("crawled_at").isin(chunk))
         merged = merge_counts(stored, batch_counts(forum, batch))
-        path = f"{store}/version={hi.isoformat()}"
-        merged.write.mode("overwrite").parquet(path)
-        _commit(spark, store, hi)
-        stored = spark.read.parquet(path)
+        version, done = version + 1, done + chunk
+        merged.write.mode("overwrite").parquet(f"{store}/version={version}/words")
+        dates = spark.createDataFrame([(d,) for d in done], "crawl_date date")
+        dates.coalesce(1).write.mode("overwrite").parquet(f"{store}/version={version}/dates")
+        _commit(spark, store, version)
+        stored = spark.read.parquet(f"{store}/version={version}/words")
     return stored
+
+
+def _utc_start(day: dt.date):
+    """The first moment of a UTC date, as a constant column."""
+    return F.timestamp_micros(F.lit((day - dt.date(1970, 1, 1)).days * 86_400_000_000))
