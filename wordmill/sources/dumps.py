@@ -71,10 +71,28 @@ def read_files_whole(spark: SparkSession, root: str, glob: str | None = DUMP_GLO
     """``(path, text)``: one row per file below ``root`` whose name matches ``glob``.
 
     The text is the file decoded as UTF-8 with nothing removed: byte-order
-    mark, CRs and the final newline stay. Empty files give an empty text.
+    mark, CRs and the final newline stay. Bytes that are not UTF-8 become U+FFFD.
+    Empty files give an empty text.
     """
     files = _binary_files(spark, root, glob)
-    return files.select("path", F.decode("content", "UTF-8").alias("text"))
+    return files.select("path", _decoded("content").alias("text"))
+
+
+def _decoded(content: str) -> Column:
+    return F.make_valid_utf8(F.col(content).cast("string"))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(path, line)`` of every text file at or below ``path``, whatever its name.
+
+    Large files are read in splits. Lines end at LF; a CR before it stays at the line's
+    end, and a byte-order mark at a line's start is dropped.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    return lines.select(
+        _relative(F.col("_metadata.file_path"), path).alias("path"),
+        F.regexp_replace(F.make_valid_utf8("value"), "^" + _BOM, "").alias("line"),
+    )
 
 
 def line_array(text: Column) -> Column:
@@ -104,7 +122,7 @@ def load_lines(spark: SparkSession, root: str, glob: str = DUMP_GLOB) -> DataFra
 def audit_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per file below ``root``, dump or not: name class, encoding marks, line shape."""
     raw = _binary_files(spark, root, None)
-    text = F.decode(F.col("content"), "UTF-8")
+    text = _decoded("content")
     lines = line_array(text)
     name = F.substring_index(F.col("path"), "/", -1)
     return raw.select(
