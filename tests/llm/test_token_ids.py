@@ -65,7 +65,7 @@ def test_sequences_are_views_with_masks(tmp_path):
     reader = token_files.TokenFile(file)
     last = 2 * token_files.BATCH_SEQUENCES + 1
     tokens, mask = reader.sequence(last)
-    assert tokens[0] == ids[-1] and mask.tolist() == [1, 0, 0, 0]
+    assert tokens[0] == ids[-1] and mask.to_pylist() == [True, False, False, False]
     tokens, _ = reader.sequence(3)
     assert tokens.tolist() == [12, 13, 14, 15] and not tokens.flags.owndata
     assert (reader.tokens(5, len(ids) - 5) == ids[5:]).all()

@@ -7,7 +7,7 @@ batch is encoded once, and its ids are put back by position.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,22 +41,35 @@ def number_chunks(texts: pa.Array, separator: str) -> tuple[list[str], np.ndarra
 
 
 class DistinctChunks:
-    """Ids of chunks seen so far, kept for later batches of the same worker process."""
+    """Ids of chunks seen so far, kept for later batches of the same worker process.
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
-        self._encode = encode
+    ``cut`` may divide a chunk into parts that are encoded on their own; a part that
+    many chunks share is then encoded once.
+    """
+
+    def __init__(
+        self,
+        encode: Callable[[list[str]], Iterable[bytes]],
+        cut: Callable[[str], tuple[str, ...]] = lambda chunk: (chunk,),
+    ):
+        self._encode, self._cut = encode, cut
         self._known: dict[str, bytes] = {}
 
     def ids(self, chunks: list[str]) -> list[bytes]:
-        """The ids of each chunk as 32-bit integers, encoding only new chunks."""
-        if len(self._known) > KEPT_CHUNKS:
-            self._known.clear()
-        new = [c for c in chunks if c not in self._known]
-        for first in range(0, len(new), 200_000):
-            part = new[first : first + 200_000]
-            for chunk, ids in zip(part, self._encode(part)):
-                self._known[chunk] = array("i", ids).tobytes()
-        return [self._known[c] for c in chunks]
+        """The ids of each chunk as 32-bit integers, encoding only what is new."""
+        known = self._known
+        if len(known) > KEPT_CHUNKS:
+            known.clear()
+        new = [(c, self._cut(c)) for c in chunks if c not in known]
+        parts = list({p for _, cut in new for p in cut if p not in known})
+        known.update(zip(parts, self._encode(parts)))
+        known.update((c, b"".join([known[p] for p in cut])) for c, cut in new if len(cut) > 1)
+        return [known[c] for c in chunks]
+
+
+def packed(encoded: Iterable[list[int]]) -> Iterator[bytes]:
+    """Lists of ids as 32-bit integers."""
+    return (array("i", ids).tobytes() for ids in encoded)
 
 
 def join_ids(

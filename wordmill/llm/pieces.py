@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordmill.llm.chunks import DistinctChunks, join_ids, number_chunks, parts
+from wordmill.llm.chunks import DistinctChunks, join_ids, number_chunks, packed, parts
 
 MARK = "▁"
 
@@ -35,10 +35,10 @@ class Pieces:
                 raise ValueError(f"piece {piece!r} goes on past white space")
         self._chunks = DistinctChunks(self._encode)
 
-    def _encode(self, chunks: list[str]) -> list[list[int]]:
+    def _encode(self, chunks: list[str]) -> Iterator[bytes]:
         # The library gives an empty text no marker, but an empty chunk is a marker alone.
         alone = [self.model.piece_to_id(MARK)]
-        return [ids if c else alone for c, ids in zip(chunks, self.model.encode(chunks, num_threads=1))]
+        return packed(ids if c else alone for c, ids in zip(chunks, self.model.encode(chunks, num_threads=1)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each with the end id, and the texts' offsets into them."""

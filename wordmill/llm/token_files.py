@@ -2,8 +2,8 @@
 
 The ids of all documents, in order of document id and each closed by an end id, form
 one stream that is cut into sequences of a fixed length. A file is an Arrow IPC file
-with two fixed-size-list columns, ``tokens`` and ``mask``; the mask is 0 only where
-the last sequence of a file is filled up. Every batch but the last has the same number
+with two fixed-size-list columns: ``tokens``, in 16 bits each if the vocabulary allows,
+and ``mask``, one bit each, which is false only where the last sequence is filled up. Every batch but the last has the same number
 of sequences, so sequence ``i`` is found by division, and a memory-mapped file gives
 sequences and masks as views without a copy.
 
@@ -15,6 +15,7 @@ at most an unlisted file and never a wrong result.
 from __future__ import annotations
 
 import functools
+import json
 import re
 import uuid
 from collections.abc import Iterator
@@ -27,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordmill.llm.chunks import DistinctChunks, join_ids, number_chunks, parts
+from wordmill.llm.chunks import DistinctChunks, join_ids, number_chunks, packed, parts
 from wordmill.sources.tables import save_and_reload
 
 SEQUENCE_LENGTH = 2048
@@ -36,23 +37,24 @@ BATCH_SEQUENCES = 128
 _WORD_AND_MARKS = re.compile(r"([A-Za-z]+)([!-/:-=?@\[-`{-~]*)")
 
 
-def _schema(length: int) -> pa.Schema:
-    return pa.schema([("tokens", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+def _schema(length: int, id_type) -> pa.Schema:
+    tokens = pa.list_(pa.from_numpy_dtype(id_type), length)
+    return pa.schema([("tokens", tokens), ("mask", pa.list_(pa.bool_(), length))])
 
 
 class TokenWriter:
     """Cuts a stream of ids into sequences and writes them to one file."""
 
-    def __init__(self, path: str, length: int = SEQUENCE_LENGTH):
-        self.length, self.size = length, 0
+    def __init__(self, path: str, length: int = SEQUENCE_LENGTH, id_type=np.uint32):
+        self.length, self.id_type, self.size = length, id_type, 0
         self._store, place = fs.FileSystem.from_uri(path)
         self._sink = self._store.open_output_stream(place)
-        self._file = pa.ipc.new_file(self._sink, _schema(length))
-        self._rest = np.zeros(0, np.uint32)
+        self._file = pa.ipc.new_file(self._sink, _schema(length, id_type))
+        self._rest = np.zeros(0, id_type)
 
     def append(self, ids: np.ndarray) -> None:
         self.size += len(ids)
-        ids = np.concatenate([self._rest, ids.astype(np.uint32)])
+        ids = np.concatenate([self._rest, ids.astype(self.id_type)])
         step = self.length * BATCH_SEQUENCES
         whole = len(ids) - len(ids) % step
         for first in range(0, whole, step):
@@ -60,10 +62,10 @@ class TokenWriter:
         self._rest = ids[whole:]
 
     def _write(self, ids: np.ndarray, size: int) -> None:
-        tokens, mask = np.zeros(size, np.uint32), np.zeros(size, np.uint8)
-        tokens[: len(ids)], mask[: len(ids)] = ids, 1
+        tokens, mask = np.zeros(size, self.id_type), np.zeros(size, bool)
+        tokens[: len(ids)], mask[: len(ids)] = ids, True
         columns = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (tokens, mask)]
-        self._file.write_batch(pa.RecordBatch.from_arrays(columns, schema=_schema(self.length)))
+        self._file.write_batch(pa.RecordBatch.from_arrays(columns, schema=_schema(self.length, self.id_type)))
 
     def close(self) -> None:
         if len(self._rest):
@@ -81,14 +83,11 @@ class TokenFile:
         self._file = pa.ipc.open_file(pa.memory_map(place) if local else store.open_input_file(place))
         self.length = self._file.schema.field("tokens").type.list_size
 
-    def sequence(self, i: int) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens and mask of sequence ``i``."""
-        batch = self._file.get_batch(i // BATCH_SEQUENCES)
-        row = i % BATCH_SEQUENCES
-        return tuple(
-            batch.column(c).values.to_numpy()[row * self.length : (row + 1) * self.length]
-            for c in ("tokens", "mask")
-        )
+    def sequence(self, i: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """Tokens and mask of sequence ``i``, both views of the file."""
+        batch, row = self._file.get_batch(i // BATCH_SEQUENCES), i % BATCH_SEQUENCES
+        tokens, mask = (batch.column(c).values.slice(row * self.length, self.length) for c in ("tokens", "mask"))
+        return tokens.to_numpy(), mask
 
     def tokens(self, start: int, size: int) -> np.ndarray:
         """``size`` ids of the file's stream from ``start`` on."""
@@ -99,29 +98,45 @@ class TokenFile:
             part = ids[start % step : start % step + size]
             found.append(part)
             start, size = start + len(part), size - len(part)
-        return found[0] if len(found) == 1 else np.concatenate([np.zeros(0, np.uint32), *found])
+        return found[0] if len(found) == 1 else np.concatenate([np.zeros(0, np.uint16), *found])
+
+
+def _word_and_marks(chunk: str) -> tuple[str, ...]:
+    found = _WORD_AND_MARKS.fullmatch(chunk)
+    return (found[1].lower(), found[2]) if found else (chunk,)
 
 
 class WordTokenizer:
     """A tokenizer file applied to batches.
 
-    For tokenizers that ignore case and white space and never join a letter to the
-    punctuation after it. New chunks are then cut once more, so that a word has one
-    entry whatever its capitals and the marks that follow it.
+    For tokenizers that ignore case and white space, never join a letter to the
+    punctuation after it, and mark the last id of a word. A word is then encoded once
+    whatever its capitals and the marks that follow it, and many words in one call.
     """
 
     def __init__(self, definition: str):
         import tokenizers
 
         self.tokenizer = tokenizers.Tokenizer.from_str(definition)
-        self._chunks = DistinctChunks(self._encode)
-
-    def _encode(self, chunks: list[str]) -> list[list[int]]:
-        cut = [(m[1].lower(), m[2]) if (m := _WORD_AND_MARKS.fullmatch(c)) else (c, "") for c in chunks]
-        distinct = list({part for parts in cut for part in parts})
-        encoded = self.tokenizer.encode_batch_fast(distinct, add_special_tokens=False)
-        ids = {part: e.ids for part, e in zip(distinct, encoded)}
-        return [ids[word] + ids[marks] for word, marks in cut]
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = json.loads(definition)["model"]["end_of_word_suffix"]
+        self.id_type = np.uint16 if max(vocabulary.values()) < 1 << 16 else np.uint32
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self._chunks = DistinctChunks(self._encode, _word_and_marks)
+
+    def _ids(self, texts: list[str]) -> Iterator[list[int]]:
+        return (e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    def _encode(self, chunks: list[str]) -> Iterator[bytes]:
+        words = [c for c in chunks if c.isascii() and c.isalpha()]
+        lines = [" ".join(words[i : i + 1000]) for i in range(0, len(words), 1000)]
+        ids = np.array([i for line in self._ids(lines) for i in line], np.int32)
+        ends = (np.flatnonzero(self._ends_word[ids]) + 1).tolist()
+        data = ids.tobytes()
+        of_words = (data[4 * a : 4 * b] for a, b in zip([0, *ends], ends, strict=False))
+        others = packed(self._ids([c for c in chunks if not (c.isascii() and c.isalpha())]))
+        return (next(of_words if c.isascii() and c.isalpha() else others) for c in chunks)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end_id``, and the texts' offsets into them."""
@@ -165,7 +180,7 @@ def write_token_files(
         writer = None
         for batch in batches:
             for part in parts(batch, "text"):
-                writer = writer or TokenWriter(path, length)
+                writer = writer or TokenWriter(path, length, tokenizer.id_type)
                 ids, offsets = tokenizer.encode(part.column("text"), end_id)
                 first = writer.size
                 writer.append(ids)
@@ -212,7 +227,7 @@ def read_token_files(index: DataFrame) -> DataFrame:
                 for own, place, size in zip(*(part.column(c).to_pylist() for c in ("path", "place", "n_tokens"))):
                     if own != path:
                         path, file = own, TokenFile(own)
-                    tokens.append(file.tokens(place, size).tobytes())
+                    tokens.append(file.tokens(place, size).astype("<u4").tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in ("doc_id", "start", "n_tokens")), pa.array(tokens, pa.binary())],
                     names=["doc_id", "start", "n_tokens", "tokens"],
