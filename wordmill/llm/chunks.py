@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text that is split and joined at a time; a longer single text goes alone.
-PART_BYTES = 6_000_000
+PART_BYTES = 8_000_000
 # Distinct chunks that a worker process remembers, about 200 bytes each.
 KEPT_CHUNKS = 800_000
 
@@ -51,14 +51,15 @@ class DistinctChunks:
         self,
         encode: Callable[[list[str]], Iterable[bytes]],
         cut: Callable[[str], tuple[str, ...]] = lambda chunk: (chunk,),
+        kept: int = KEPT_CHUNKS,
     ):
-        self._encode, self._cut = encode, cut
+        self._encode, self._cut, self._kept = encode, cut, kept
         self._known: dict[str, bytes] = {}
 
     def ids(self, chunks: list[str]) -> list[bytes]:
         """The ids of each chunk as 32-bit integers, encoding only what is new."""
         known = self._known
-        if len(known) > KEPT_CHUNKS:
+        if len(known) > self._kept:
             known.clear()
         new = [(c, self._cut(c)) for c in chunks if c not in known]
         parts = list({p for _, cut in new for p in cut if p not in known})

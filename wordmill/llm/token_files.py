@@ -33,6 +33,8 @@ from wordmill.sources.tables import save_and_reload
 
 SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 128
+# Chunks and words that a worker process remembers, with their ids.
+KEPT_WORDS = 1_400_000
 # ">" may end a special token, which is one id.
 _WORD_AND_MARKS = re.compile(r"([A-Za-z]+)([!-/:-=?@\[-`{-~]*)")
 
@@ -123,7 +125,7 @@ class WordTokenizer:
         self.id_type = np.uint16 if max(vocabulary.values()) < 1 << 16 else np.uint32
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self._chunks = DistinctChunks(self._encode, _word_and_marks)
+        self._chunks = DistinctChunks(self._encode, _word_and_marks, KEPT_WORDS)
 
     def _ids(self, texts: list[str]) -> Iterator[list[int]]:
         return (e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
