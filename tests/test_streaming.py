@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from wordmill.operators import segment
 from wordmill.operators.counts import count_words
 from wordmill.operators.tokens import post_tokens
 from wordmill.plans.forum import Forum
@@ -14,7 +16,9 @@ from wordmill.streaming import jobs
 from .conftest import data_dir
 
 
-def test_stream_in_two_runs_equals_batch(spark, tmp_path):
+@pytest.mark.parametrize("shipped_entries", [2_000_000, 0])
+def test_stream_in_two_runs_equals_batch(spark, tmp_path, monkeypatch, shipped_entries):
+    monkeypatch.setattr(segment, "BROADCAST_MAX_ROWS", shipped_entries)
     tables = os.path.join(data_dir(), "sf0.001")
     posts = spark.read.parquet(f"{tables}/posts.parquet")
     source = str(tmp_path / "landing")

@@ -28,23 +28,26 @@ def count_words(
     stop: DataFrame | None = None,
     method: str = "auto",
     max_len: int = MAX_MATCH,
+    times: str | None = None,
 ) -> DataFrame:
-    """``(keys..., word, n)`` of segmented, stop-filtered words, counting before cutting.
+    """``(keys..., word, n)`` of segmented, stop-filtered words.
 
-    Tokens are counted per ``(keys, word)`` first, so each distinct Han word of
-    a group is segmented once however often it occurs; the pieces then carry
-    their word's count into the final sum. Without ``entries`` Han words count
-    whole; without ``stop`` nothing is removed.
+    Han words are cut before the only shuffle: most unspaced runs occur once, so
+    counting them whole would move nearly all text, while their pieces shrink to
+    one row per vocabulary word in each task. Without ``entries`` Han words count
+    whole; without ``stop`` nothing is removed. ``times`` names a column that says
+    how often each row of ``tokens`` occurs; without it each row counts once.
     """
-    counted = word_count(tokens, keys)
+    total = F.sum(times) if times else F.count(F.lit(1))
+    weight = [times] if times else []
+    words = tokens
     if entries is not None:
-        cut = add_pieces(counted, entries, method=method, max_len=max_len)
-        counted = cut.select(*keys, F.explode_outer("pieces").alias("word"), "n")
-    if stop is not None:
-        counted = anti_join_words(counted, stop)
-    if entries is None:
-        return counted
-    return counted.groupBy(*keys, "word").agg(F.sum("n").alias("n"))
+        cut = add_pieces(tokens, entries, method=method, max_len=max_len)
+        words = cut.select(*keys, F.explode("pieces").alias("word"), *weight)
+        if stop is not None:
+            words = anti_join_words(words, stop)
+    counted = words.groupBy(*keys, "word").agg(total.alias("n"))
+    return anti_join_words(counted, stop) if entries is None and stop is not None else counted
 
 
 def rank_within(

@@ -16,14 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.functions import utc_date
-from wordmill.operators.counts import word_count
-from wordmill.operators.joins import anti_join_words
-from wordmill.operators.segment import segment
+from wordmill.operators.counts import count_words
 from wordmill.operators.tokens import post_tokens, tokenize
 from wordmill.plans.edits import merge_edits
 from wordmill.plans.forum import Forum
 from wordmill.sources.dumps import DUMP_GLOB, line_array
-from wordmill.streaming.sinks import read_current, use_rocksdb_state, write_changes
+from wordmill.streaming.sinks import read_current, read_totals, use_rocksdb_state, write_changes
 
 POSTS_SCHEMA = (
     "post_id bigint, thread_id bigint, board_id bigint, author_id bigint, author_name string, "
@@ -41,6 +39,21 @@ def _run(query_builder, state: str) -> None:
     query.awaitTermination()
 
 
+def _counter(forum: Forum, keys: Sequence[str], table: str, times: str | None = None):
+    """A sink that cuts and counts each batch of words and stores its counts in ``table``.
+
+    The batch is kept while it is counted, since a large dictionary is joined to it twice
+    and a stateful batch must run only once.
+    """
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        write_changes(count_words(batch, keys, forum.entries, forum.stop, times=times), batch_id, table)
+        batch.unpersist()
+
+    return count
+
+
 def _read_stream(spark: SparkSession, source: str, schema: str, files_per_batch: int) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
@@ -57,23 +70,16 @@ def stream_word_counts(
     """Running ``(keys..., word, n)`` over crawled post rows landing as Parquet files in ``source``.
 
     Rows already seen (same ``post_id`` and ``crawled_at``) are dropped by a
-    stateful deduplication; a later re-crawl counts again. Counts are kept in
-    streaming state and every batch's changed totals go to ``table``.
+    stateful deduplication; a later re-crawl counts again. Each batch is counted
+    on its own and stored in ``table``, and the totals are summed on reading.
     """
     use_rocksdb_state(spark)
     forum = Forum(spark, tables)
     rows = _read_stream(spark, source, POSTS_SCHEMA, files_per_batch)
     fresh = rows.dropDuplicates(["post_id", "crawled_at"])
-    tokens = post_tokens(fresh, ("post_id", *keys))
-    pieces = anti_join_words(segment(tokens, forum.entries), forum.stop)
-    counts = word_count(pieces, list(keys))
-    _run(
-        counts.writeStream.outputMode("update").foreachBatch(
-            lambda df, batch_id: write_changes(df, batch_id, table)
-        ),
-        state,
-    )
-    return read_current(spark, table, [*keys, "word"]).select(*keys, "word", F.col("n").cast("bigint"))
+    tokens = post_tokens(fresh, tuple(keys)).select(*keys, "word")
+    _run(tokens.writeStream.foreachBatch(_counter(forum, keys, table)), state)
+    return read_totals(spark, table, [*keys, "word"])
 
 
 def stream_apply_post_edits(
@@ -125,7 +131,6 @@ def stream_dump_word_counts(
     files_per_batch: int = 5,
 ) -> DataFrame:
     """Running ``(word, n)`` of dump files as they land below ``dumps``; each file read once."""
-    use_rocksdb_state(spark)
     forum = Forum(spark, tables)
     files = (
         spark.readStream.option("recursiveFileLookup", "true")
@@ -134,15 +139,9 @@ def stream_dump_word_counts(
         .text(dumps)
     )
     lines = files.select(F.explode(line_array(F.col("value"))).alias("line"))
-    pieces = anti_join_words(segment(tokenize(lines, "line").drop("pos"), forum.entries), forum.stop)
-    counts = word_count(pieces.select("word"))
-    _run(
-        counts.writeStream.outputMode("update").foreachBatch(
-            lambda df, batch_id: write_changes(df, batch_id, table)
-        ),
-        state,
-    )
-    return read_current(spark, table, ["word"]).select("word", F.col("n").cast("bigint"))
+    tokens = tokenize(lines, "line").select("word")
+    _run(tokens.writeStream.foreachBatch(_counter(forum, (), table)), state)
+    return read_totals(spark, table, ["word"])
 
 
 def stream_daily_word_counts(
@@ -158,24 +157,18 @@ def stream_daily_word_counts(
 
     The watermark trails the latest ``posted_at`` seen by ``lateness``; rows
     for days already closed are dropped, which keeps the window state bounded.
-    Closed days are appended to ``table``.
+    Closed days are cut into dictionary words and appended to ``table``.
     """
     use_rocksdb_state(spark)
     forum = Forum(spark, tables)
     rows = _read_stream(spark, source, POSTS_SCHEMA, files_per_batch).withWatermark("posted_at", lateness)
     fresh = rows.dropDuplicatesWithinWatermark(["post_id", "crawled_at"])
-    tokens = post_tokens(fresh, ("post_id", "posted_at"))
-    pieces = anti_join_words(segment(tokens, forum.entries), forum.stop)
-    daily = pieces.groupBy(F.window("posted_at", "1 day").alias("w"), "word").agg(
+    tokens = post_tokens(fresh, ("posted_at",))
+    daily = tokens.groupBy(F.window("posted_at", "1 day").alias("w"), "word").agg(
         F.count(F.lit(1)).alias("n")
     )
     out = daily.select(utc_date(F.col("w.start")).alias("day"), "word", "n")
-    _run(
-        out.writeStream.outputMode("append").foreachBatch(
-            lambda df, batch_id: write_changes(df, batch_id, table)
-        ),
-        state,
-    )
+    _run(out.writeStream.outputMode("append").foreachBatch(_counter(forum, ("day",), table, "n")), state)
     return read_current(spark, table, ["day", "word"])
 
 

@@ -27,6 +27,11 @@ def read_current(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFr
     return first.drop("__rn", "batch_id")
 
 
+def read_totals(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
+    """``(keys..., n)``: the sum of ``n`` per ``keys`` over all batches of a running table."""
+    return spark.read.parquet(table).groupBy(*keys).agg(F.sum("n").alias("n"))
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (spills to local disk, checkpointed) unless set otherwise."""
     key = "spark.sql.streaming.stateStore.providerClass"
