@@ -128,7 +128,7 @@ def _exact_textrank(nodes, weights, d=0.85):
     return dict(zip(nodes, np.linalg.solve(np.eye(n) - d * m, np.full(n, 1 - d))))
 
 
-def test_textrank_matches_linear_solve(spark, monkeypatch):
+def test_textrank_matches_linear_solve(spark):
     d = folder("sf0.001")
     f = forum.Forum(spark, d)
     counted = f.counted(("post_id", "board_id"))
@@ -160,13 +160,3 @@ def test_textrank_matches_linear_solve(spark, monkeypatch):
             got_word, got_score = got[(board, rank)]
             assert abs(got_score - exact[got_word]) <= 1e-3 * exact[got_word]
             assert abs(got_score - score) <= 1e-3 * score
-
-
-def test_textrank_distributed_path_agrees(spark, monkeypatch):
-    d = folder("sf0.001")
-    local = {(r.board_id, r.rank): (r.word, r.score) for r in analytics.textrank_keywords_per_board(spark, d).collect()}
-    monkeypatch.setattr(analytics, "LOCAL_GRAPH_EDGES", 0)
-    dist = {(r.board_id, r.rank): (r.word, r.score) for r in analytics.textrank_keywords_per_board(spark, d).collect()}
-    assert local.keys() == dist.keys()
-    for key, (word, score) in local.items():
-        assert abs(dist[key][1] - score) <= 1e-4 * score

@@ -7,8 +7,8 @@ the joins see one row per word or per group instead of one per occurrence.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -529,58 +529,31 @@ def iterative_lexicon_growth(
 
 # ---------------------------------------------------------------- keyword graphs
 
-# Boards whose adjacency graph has at most this many directed edges are solved
-# in one task with numpy; larger ones by distributed power iteration.
-LOCAL_GRAPH_EDGES = 5_000_000
-
-
-def _solve_board(nodes: pd.DataFrame, edges: pd.DataFrame, damping: float, tolerance: float) -> pd.DataFrame:
-    """TextRank scores of one board's graph by power iteration on numpy arrays."""
-    words = nodes["word"].to_numpy(dtype=object)
-    if len(words) == 0:
-        return pd.DataFrame({"board_id": [], "word": [], "s": []})
-    index = pd.Index(words)
-    u = index.get_indexer(edges["u"].to_numpy(dtype=object))
-    v = index.get_indexer(edges["v"].to_numpy(dtype=object))
-    p = edges["p"].to_numpy(dtype="float64")
-    scores = np.full(len(words), 1.0 - damping)
-    for _ in range(10_000):
-        new = (1.0 - damping) + damping * np.bincount(v, weights=p * scores[u], minlength=len(words))
-        change = np.abs(new - scores).sum()
-        scores = new
-        if change < tolerance:
-            break
-    return pd.DataFrame({"board_id": nodes["board_id"].iloc[0], "word": words, "s": scores})
+STEPS_PER_TABLE = 10
 
 
-def _distributed_scores(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float, max_iter: int) -> DataFrame:
-    """Power iteration over DataFrames for graphs too large for one task."""
-    base = 1.0 - damping
-    scores = nodes.select("board_id", "word", F.lit(base).alias("s"))
-    step = 0
-    while step < max_iter:
-        previous = scores
-        for _ in range(10):
+def _walk_scores(forum: Forum, nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """``(board_id, word, s)``: random-walk scores of all boards by joint power iteration.
+
+    Every tenth step is written out, with the scores before it, which bounds the plan
+    and lets a lost executor's work start from there. All words start at 1, so that each
+    connected part of a graph has its final sum at once and the rest settles quickly.
+    """
+    scores = nodes.select("board_id", "word", F.lit(1.0).alias("s"))
+    for part in count():
+        for _ in range(STEPS_PER_TABLE):
             flow = (
-                edges.join(scores.withColumnRenamed("word", "u"), ["board_id", "u"])
+                edges.join(scores.select("board_id", F.col("word").alias("u"), "s"), ["board_id", "u"])
                 .groupBy("board_id", F.col("v").alias("word"))
                 .agg(F.sum(F.col("p") * F.col("s")).alias("flow"))
             )
-            previous, scores = scores, nodes.join(flow, ["board_id", "word"], "left").select(
-                "board_id", "word", (F.lit(base) + F.lit(damping) * F.coalesce("flow", F.lit(0.0))).alias("s")
-            )
-            step += 1
-        scores = scores.checkpoint(eager=True)
-        change = (
-            scores.join(previous.withColumnRenamed("s", "prev"), ["board_id", "word"])
-            .groupBy("board_id")
-            .agg(F.sum(F.abs(F.col("s") - F.col("prev"))).alias("l1"))
-            .select(F.max("l1"))
-            .first()[0]
-        )
-        if change is None or change < tolerance:
-            break
-    return scores
+            known = scores.select("board_id", "word", F.col("s").alias("before"))
+            new = F.lit(1 - damping) + F.lit(damping) * F.coalesce("flow", F.lit(0.0))
+            scores = known.join(flow, ["board_id", "word"], "left").select("board_id", "word", "before", new.alias("s"))
+        scores = forum.save(scores, f"textrank_scores_{part}")
+        change = scores.groupBy("board_id").agg(F.sum(F.abs(F.col("s") - F.col("before"))).alias("change"))
+        if (change.agg(F.max("change")).first()[0] or 0.0) < tolerance:
+            return scores.select("board_id", "word", "s")
 
 
 def textrank_keywords_per_board(
@@ -590,8 +563,7 @@ def textrank_keywords_per_board(
     k: int = 10,
     min_count: int = 5,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
-    max_iter: int = 300,
+    tolerance: float = 1e-5,
 ) -> DataFrame:
     """``(board_id, rank, word, score)``: TextRank keywords of each board's word adjacency graph.
 
@@ -599,10 +571,7 @@ def textrank_keywords_per_board(
     undirected edge joins two different nodes with the number of times they
     are adjacent (either order). The scores solve
     ``s(v) = (1 - d) + d * sum_u w(u, v) / W(u) * s(u)`` by power iteration
-    until the summed change over a board falls below ``tolerance``. Boards
-    whose graph has at most :data:`LOCAL_GRAPH_EDGES` edges are solved in one
-    task each (nodes and edges cogrouped by board); larger graphs iterate as
-    DataFrame joins, checkpointed every ten steps.
+    until the summed change over every board falls below ``tolerance``.
     """
     forum = Forum(spark, tables, out)
     counted = forum.save(forum.counted(("post_id", "board_id")), "board_pieces")
@@ -628,22 +597,6 @@ def textrank_keywords_per_board(
         weights.select("board_id", "u", "v", (F.col("w") / F.sum("w").over(out_weight)).alias("p")),
         "textrank_edges",
     )
-    sizes = edges.groupBy("board_id").agg(F.count(F.lit(1)).alias("n_edges"))
-    large = forum.save(sizes.where(F.col("n_edges") > LOCAL_GRAPH_EDGES).select("board_id"), "large_boards")
-    small_nodes = nodes.join(F.broadcast(large), "board_id", "left_anti")
-    small_edges = edges.join(F.broadcast(large), "board_id", "left_anti")
-    local = small_nodes.groupBy("board_id").cogroup(small_edges.groupBy("board_id")).applyInPandas(
-        lambda n, e: _solve_board(n, e, damping, tolerance), schema="board_id long, word string, s double"
-    )
-    scores = local
-    if not large.isEmpty():
-        big = _distributed_scores(
-            nodes.join(large, "board_id", "left_semi"),
-            edges.join(large, "board_id", "left_semi"),
-            damping,
-            tolerance,
-            max_iter,
-        )
-        scores = scores.unionByName(big)
+    scores = _walk_scores(forum, nodes, edges, damping, tolerance)
     ranked = rank_within(scores, ["board_id"], [F.desc("s"), F.asc("word")], k)
     return ranked.select("board_id", "rank", "word", F.col("s").alias("score"))
