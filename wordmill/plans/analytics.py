@@ -529,13 +529,13 @@ def iterative_lexicon_growth(
 
 # ---------------------------------------------------------------- keyword graphs
 
-STEPS_PER_TABLE = 10
+STEPS_PER_TABLE = 5
 
 
 def _walk_scores(forum: Forum, nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """``(board_id, word, s)``: random-walk scores of all boards by joint power iteration.
 
-    Every tenth step is written out, with the scores before it, which bounds the plan
+    Every fifth step is written out, with the scores before it, which bounds the plan
     and lets a lost executor's work start from there. All words start at 1, so that each
     connected part of a graph has its final sum at once and the rest settles quickly.
     """
