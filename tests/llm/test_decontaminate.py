@@ -53,6 +53,24 @@ def test_finds_edited_items_and_leaves_clean_documents(spark):
     assert decontaminate.drop_leaks(documents, benchmark).count() == documents.count() - len(pairs)
 
 
+def test_finds_items_of_every_length_at_the_full_distance(spark):
+    rng = random.Random(3)
+    items, docs = [], []
+    for length in [*range(5, 31), 45, 60]:
+        item, edits = prose(rng, length).split(), length // 5
+        items.append(" ".join(item))
+        adjacent = [range(at, at + edits) for at in range(length - edits + 1)]
+        spread = [range(first, length, length // edits) for first in range(length // edits)]
+        for places in adjacent + [p[:edits] for p in spread]:
+            for new in (["changed"], []):
+                words = [w for i, word in enumerate(item) for w in (new if i in places else [word])]
+                docs.append((len(items) - 1, f"{prose(rng, 9)} {' '.join(words)} {prose(rng, 9)}"))
+    documents = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(docs)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(documents, benchmark).collect()}
+    assert found == {(i, item) for i, (item, _) in enumerate(docs)}
+
+
 def test_odd_rows(spark):
     item = "one two three four five six"
     documents = spark.createDataFrame(

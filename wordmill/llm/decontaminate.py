@@ -1,16 +1,10 @@
 """Find passages of benchmark items in documents, within an edit distance.
 
-Comparing every item with every stretch of every document is out of reach, so
-candidates come from locality-sensitive hashing of a random walk. The walk
-(Chakraborty, Goldenberg and Koucky, 2016) copies one word per step and moves on
-by 0 or 1 words, as a random bit of the word decides. Two sequences a few edits
-apart fall into step again soon, so their edit distance becomes a Hamming
-distance between walks, and a few sampled steps serve as a key.
-
-Keys are taken from a walk at every word of an item and of a document, in several
-repetitions. An item with edits still has stretches where walks agree, and one
-agreeing key is enough to propose the item-sized window around it. The exact word
-edit distance of the item to that window then decides.
+Comparing every item with every stretch of every document is out of reach, so an item
+is cut into one piece more than the edits it may have. However these edits fall, they
+leave at least one piece as it is, so looking up every piece among the runs of words of
+a document proposes every occurrence: none is lost. The exact word edit distance of the
+item to the window around the piece then decides.
 """
 
 from __future__ import annotations
@@ -23,38 +17,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordmill.llm.chunks import parts
-from wordmill.llm.words import mix, word_hashes
+from wordmill.llm.words import word_hashes
 
 MIN_WORDS = 5
 # Items per pass over the documents: their keys go to every executor, a few MB.
 ITEMS_PER_PASS = 20_000
-_LONG_STEPS = 12
-_WALKS = 2
-# Sampled steps of each walk: the first set of each pair serves items of 12 words
-# or more, the last one items of 5 to 11 words.
-_LONG_SAMPLES = ((0, 3, 7, 11), (1, 4, 6, 9))
-_SHORT_SAMPLES = ((0, 1, 2, 4),)
+# Words of a piece that are looked up; of a longer piece only the first ones.
+_PIECE_WORDS = 8
 _PLACES = 1 << 16
 
 RESULT = "doc_id long, item_id long, distance int, item_words int, start_word int"
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, samples, seed: int) -> list[np.ndarray]:
-    """One key per start and sample set, from a walk over ``words`` from each start.
+def run_keys(words: np.ndarray, most: int) -> Iterator[np.ndarray]:
+    """For runs of 1 to ``most`` words in turn, a key of the run that starts at each word.
 
-    ``words`` must go on for as many words after the last start as the walk has steps.
+    There is no key where the words end before the run does.
     """
-    at = starts.copy()
-    salted = mix(words + np.uint64(seed * 2 + 1))
-    keys = [np.zeros(len(starts), np.uint64) for _ in samples]
-    for step in range(max(max(s) for s in samples) + 1):
-        here = salted[at]
-        for key, chosen in zip(keys, samples):
-            if step in chosen:
-                key *= np.uint64(0x9E3779B97F4A7C15)
-                key += here
-        at += ((here >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
-    return [key ^ (key >> np.uint64(29)) for key in keys]
+    keys = np.zeros(len(words), np.uint64)
+    for length in range(1, min(most, len(words)) + 1):
+        keys = keys[: len(words) - length + 1] * np.uint64(0x9E3779B97F4A7C15) + words[length - 1 :]
+        yield keys ^ (keys >> np.uint64(29))
+
+
+def piece_bounds(words: int, edits: int) -> np.ndarray:
+    """Where ``edits + 1`` pieces of nearly equal length begin, and the end of the last."""
+    return np.arange(edits + 2) * words // (edits + 1)
 
 
 def closest_window(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -72,7 +60,7 @@ def closest_window(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 
 
 class _Items:
-    """The words and walk keys of one pass's items."""
+    """The words of one pass's items, and the keys of their pieces."""
 
     def __init__(self, ids: np.ndarray, texts: pa.Array, similarity: float):
         words, offsets = word_hashes(texts)
@@ -80,74 +68,54 @@ class _Items:
         self.words = [words[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
         self.sets = [set(w.tolist()) for w in self.words]
         self.allowed = [int((1 - similarity) * len(w) + 1e-9) for w in self.words]
-        self.kinds = []
-        for samples, steps, least, most in (
-            (_LONG_SAMPLES, _LONG_STEPS, _LONG_STEPS, None),
-            (_SHORT_SAMPLES, MIN_WORDS, MIN_WORDS, _LONG_STEPS),
-        ):
-            chosen = [
-                i for i, w in enumerate(self.words) if len(w) >= least and (most is None or len(w) < most)
-            ]
-            if chosen:
-                self.kinds.append((samples, self._tables(chosen, samples, steps)))
-
-    def _tables(self, chosen: list[int], samples, steps: int) -> list[list[tuple]]:
-        """Per walk and sample set: sorted keys, their items and offsets, and a filter."""
-        tables = []
-        for seed in range(_WALKS):
-            found: list[list[tuple]] = [[] for _ in samples]
-            for i in chosen:
-                starts = np.arange(len(self.words[i]) - steps + 1)
-                for own, keys in zip(found, walk_keys(self.words[i], starts, samples, seed)):
-                    own.append((keys, np.full(len(keys), i), starts))
-            per_walk = []
-            for own in found:
-                keys, items, starts = (np.concatenate(x) for x in zip(*own))
-                order = np.argsort(keys, kind="stable")
-                seen = np.zeros(1 << 22, bool)
-                seen[keys >> np.uint64(42)] = True
-                per_walk.append((keys[order], items[order], starts[order], seen))
-            tables.append(per_walk)
-        return tables
-
-
-def _candidates(items: _Items, words: np.ndarray) -> np.ndarray:
-    """Distinct (item, first word of the item in ``words``) that share a key."""
-    padded = np.concatenate([words, np.zeros(_LONG_STEPS, np.uint64)])
-    found = []
+        found: dict[int, list[tuple]] = {}
+        for i, own in enumerate(self.words):
+            if len(own) < MIN_WORDS:
+                continue
+            bounds = piece_bounds(len(own), self.allowed[i])
+            lengths = np.minimum(np.diff(bounds), _PIECE_WORDS)
+            for length, keys in enumerate(run_keys(own, int(lengths.max())), 1):
+                starts = bounds[:-1][lengths == length]
+                if len(starts):
+                    found.setdefault(length, []).append((keys[starts], np.full(len(starts), i), starts))
+        # Per length of run: sorted keys, their items and offsets, and a filter.
+        self.pieces = {}
+        for length, own in found.items():
+            keys, items, starts = (np.concatenate(x) for x in zip(*own))
+            order = np.argsort(keys, kind="stable")
+            seen = np.zeros(1 << 22, bool)
+            seen[keys >> np.uint64(42)] = True
+            self.pieces[length] = keys[order], items[order], starts[order], seen
+
+
+def _candidates(items: _Items, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Distinct (item, first word of the item in ``words``, text) where a text holds a piece."""
+    found = [np.zeros((0, 3), np.int64)]
+    most = max(items.pieces)
     for first in range(0, len(words), _PLACES):
-        starts = np.arange(min(_PLACES, len(words) - first))
-        block = padded[first : first + len(starts) + _LONG_STEPS]
-        for samples, tables in items.kinds:
-            for seed, per_walk in enumerate(tables):
-                for keys, (known, item, offset, seen) in zip(
-                    walk_keys(block, starts, samples, seed), per_walk
-                ):
-                    hit = np.flatnonzero(seen[keys >> np.uint64(42)])
-                    if not len(hit):
-                        continue
-                    low = np.searchsorted(known, keys[hit], "left")
-                    times = np.searchsorted(known, keys[hit], "right") - low
-                    which = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
-                    at = np.repeat(hit, times) + first - offset[which]
-                    found.append(np.stack([item[which], at], axis=1))
-    return np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
+        block = words[first : first + _PLACES + most - 1]
+        for length, keys in enumerate(run_keys(block, most), 1):
+            if length not in items.pieces:
+                continue
+            known, item, offset, seen = items.pieces[length]
+            keys = keys[:_PLACES]
+            hit = np.flatnonzero(seen[keys >> np.uint64(42)])
+            low = np.searchsorted(known, keys[hit], "left")
+            times = np.searchsorted(known, keys[hit], "right") - low
+            which = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+            at = np.repeat(hit, times) + first
+            text = np.searchsorted(offsets, at, "right") - 1
+            found.append(np.stack([item[which], at - offset[which], text], axis=1))
+    return np.unique(np.concatenate(found), axis=0)
 
 
 def _matches(items: _Items, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
     """(text number, item number, distance, first word) of each item found in each text."""
-    proposed = _candidates(items, words)
-    if not len(proposed):
-        return
+    proposed = _candidates(items, words, offsets)
     best: dict[tuple[int, int], tuple[int, int]] = {}
     done: dict[tuple[int, int], int] = {}
-    lengths = np.array([len(w) for w in items.words])
-    middles = np.clip(proposed[:, 1] + lengths[proposed[:, 0]] // 2, 0, len(words) - 1)
-    texts = np.searchsorted(offsets, middles, "right") - 1
-    lows, highs = offsets[texts], offsets[texts + 1]
-    for (i, at), text, low, high in zip(
-        proposed.tolist(), texts.tolist(), lows.tolist(), highs.tolist()
-    ):
+    lows, highs = offsets[proposed[:, 2]], offsets[proposed[:, 2] + 1]
+    for (i, at, text), low, high in zip(proposed.tolist(), lows.tolist(), highs.tolist()):
         # A start a few words further on gives the same window.
         if done.get((text, i), -1 << 60) >= at:
             continue
@@ -178,7 +146,8 @@ def find_leaks(
     An item occurs where a stretch of the document is within ``1 - similarity`` word
     edits per word of the item. Columns: ``doc_id``, ``item_id``, ``distance`` (word
     edits), ``item_words`` and ``start_word``, the first word of the closest stretch.
-    Several occurrences in a document give one row, the closest.
+    Several occurrences in a document give one row, the closest. ``similarity`` is above
+    0; every occurrence within the distance is found, wherever its edits are.
 
     Items of fewer than five words are too short to tell a leak and are never found.
     Null and empty texts, on either side, match nothing; rows with a null id are
@@ -209,7 +178,7 @@ def _scan(source: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
         items = _Items(ids, pa.array(texts, pa.string()), similarity)
         for batch in (part for whole in batches for part in parts(whole)):
             words, offsets = word_hashes(batch.column("text"))
-            found = list(_matches(items, words, offsets)) if items.kinds and len(words) else []
+            found = list(_matches(items, words, offsets)) if items.pieces and len(words) else []
             docs = batch.column(0).take(pa.array([f[0] for f in found], pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [
