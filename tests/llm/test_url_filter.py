@@ -30,6 +30,28 @@ def test_templates_learn_from_decided_urls(spark):
     assert found[80].rule is None
 
 
+def names(n):
+    return ["".join(chr(97 + int(d)) for d in str(1000 + i)) for i in range(n)]
+
+
+def test_varying_words_are_generalised_on_hosts_of_any_size(spark):
+    blocked = [f"s://h{i % 3}.net/buy/{name}" for i, name in enumerate(names(60))]
+    allowed = [f"s://ok.net/en/{name}" for name in names(60)]
+    large = [f"s://large.org/buy/x{name}" for name in names(70)]
+    new = ["s://small.org/buy/cheap-pills", "s://large.org/buy/cheap-pills", "s://small.org/en/cheap-pills"]
+    found = judge(spark, new + blocked + allowed + large)
+    assert [found[i].verdict for i in range(3)] == ["block", "block", "allow"]
+    assert {found[i].template for i in range(2)} == {"/buy/*"}
+
+
+def test_deep_sections_are_told_apart(spark):
+    blocked = [f"s://h.net/en/a/b/buy/{name}" for name in names(120)]
+    allowed = [f"s://ok.net/en/a/b/read/{name}" for name in names(200)]
+    found = judge(spark, ["s://new.org/en/a/b/buy/this", "s://new.org/en/a/b/read/this", *blocked, *allowed])
+    assert [found[i].verdict for i in range(2)] == ["block", "allow"]
+    assert found[0].template == "/en/a/b/buy/*"
+
+
 def test_no_rows(spark):
     assert judge(spark, ["s://a/b"])[0].verdict == "allow"
     empty = spark.createDataFrame([], "page_id long, url string")
