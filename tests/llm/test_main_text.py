@@ -32,6 +32,26 @@ def test_content_without_an_article_element():
     assert main_text(AROUND.format(body)) == "Title\nA long paragraph, with several marks, goes on and on.\nShort."
 
 
+def test_text_outside_teasers_marked_as_articles():
+    text = "A long paragraph, with several marks, that goes on and on, as the text of a page does."
+    body = f"<div><h1>Title</h1><p>{text}</p><p>{text}</p></div><article><p>More news</p></article>"
+    assert main_text(AROUND.format(body)) == f"Title\n{text}\n{text}"
+
+
+def test_short_notes_beside_long_text_in_an_article():
+    text = "A long paragraph, with several marks, that goes on and on, as the text of a page does."
+    body = f"<article><h1>Title</h1><div><h2>Part</h2><p>{text}</p><p>{text}</p></div></article><div><p>Log in</p></div>"
+    assert main_text(AROUND.format(body)) == f"Title\nPart\n{text}\n{text}"
+
+
+def test_names_of_chapters_are_not_taken_for_asides():
+    body = (
+        "<article><section id='social-impact'><p>Some text, here.</p></section><h2 id=related-work>Related work</h2>"
+        "<h2 id=related>Related</h2><p data-id='menu'>More text, there.</p><div class='box share'>Tell all, now.</div></article>"
+    )
+    assert main_text(AROUND.format(body)) == "Some text, here.\nRelated work\nRelated\nMore text, there."
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (2, None, ""), (3, "u", "plain"), (3, "u", "plain"), (None, "u", "<p>x<"), (5, "u", "<p>a<scr")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string").selectExpr("*", "1 as text")

@@ -3,9 +3,10 @@
 A page's blocks of text are grouped by tag path, the chain of block elements from the
 root down. For each path the text length and punctuation per block are measured,
 smoothed with the path's container, and fused into one ratio. Article text gives long,
-punctuated paths; menus and notices give short ones full of links. Paths under the
-best container whose ratio holds up are the content, so that a short paragraph or a
-heading among long ones stays.
+punctuated paths; menus and notices give short ones full of links. Paths whose ratio
+holds up against the best one are the content, so that a short paragraph or a heading
+among long ones stays. An ``<article>`` or ``<main>`` adds the ratio of all its text to
+its paths: a weight in their favour that teasers are too short to gain from.
 
 Elements that never hold article text (scripts, menus, forms, footers and such), and
 containers named as adverts, sidebars or reader comments, are left out beforehand.
@@ -16,6 +17,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -42,12 +44,15 @@ _CLOSES = {  # elements that an opening tag of the same kind ends
     "p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
     "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"},
 }
-_NAMED = re.compile(r"(?i)\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)")
-_ASIDE_NAME = re.compile(
-    r"(?i)(?:^|[\s_\"'-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|"
-    r"contentinfo|cookies?|disqus|footer|masthead|menu|nav|navbar|navigation|newsletter|notice|popup|promo|"
-    r"related|replies|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[\s_\"'-])"
+_NAMED = re.compile(r"(?i)(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)")
+# Whole class, id and role names; a longer name such as "social-impact" can be a chapter's.
+_ASIDE_NAMES = set(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
+    "contentinfo cookie cookies disqus footer masthead menu nav navbar navigation newsletter notice popup promo "
+    "related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Elements that names don't remove: roots of the content, and headings, whose ids are link targets.
+_NEVER_ASIDE = {"html", "body", "article", "main", "h1", "h2", "h3", "h4", "h5", "h6"}
 _MARKS = re.compile(r"[.,;:!?…。，；：！？、]")
 
 
@@ -112,46 +117,52 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             close_to(len(path) - 1)
         end_block()
         in_link = 0
-        named = " ".join(_NAMED.findall(tag["attributes"]))
+        named = {n for value in _NAMED.findall(tag["attributes"]) for n in value.strip("\"'").lower().split()}
         aside = name in _SKIPPED or name == "header" and not {"article", "main"} & set(path)
-        if skipped_from is None and (aside or name not in ("html", "body", "article", "main") and _ASIDE_NAME.search(named)):
+        if skipped_from is None and (aside or name not in _NEVER_ASIDE and named & _ASIDE_NAMES):
             skipped_from = len(path)
         path.append(name)
     end_block()
     return blocks
 
 
-def _ratios(blocks: list[tuple[tuple[str, ...], str, int]], depth: int | None) -> dict[tuple[str, ...], float]:
-    """Unlinked characters times punctuation per block, for each path cut at ``depth``."""
+def _ratios(
+    blocks: list[tuple[tuple[str, ...], str, int]], group: Callable[[tuple[str, ...]], tuple[str, ...]]
+) -> dict[tuple[str, ...], float]:
+    """Unlinked characters times punctuation per block, for each group of paths."""
     sums: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0, 0, 0])
     for path, text, linked in blocks:
-        own = sums[path[:depth]]
+        own = sums[group(path)]
         own[0] += 1
         own[1] += max(0, len(text) - linked)
         own[2] += len(_MARKS.findall(text))
     return {path: (chars / n) * (1 + marks / n) for path, (n, chars, marks) in sums.items()}
 
 
+def _article(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The path of the innermost article or main element around a path; empty without one."""
+    return path[: max((i + 1 for i, name in enumerate(path) if name in ("article", "main")), default=0)]
+
+
 def main_text(page: str | None) -> str:
     """The page's article text, a line per block; empty if it has none."""
     blocks = text_blocks(page or "")
-    marked = [b for b in blocks if {"article", "main"} & set(b[0])]
-    blocks = marked or blocks
     if not blocks:
         return ""
-    own = _ratios(blocks, None)
-    container = _ratios(blocks, -1)
-    fused = {path: (own[path] + container[path[:-1]]) / 2 for path in own}
-    best = max(fused.values())
-    if marked:  # the page itself says where its article is; only lists of links go
-        linked = defaultdict(lambda: [0, 0])
-        for path, text, in_links in blocks:
-            linked[path][0] += len(text)
-            linked[path][1] += in_links
-        kept = {path for path, (size, in_links) in linked.items() if in_links < 0.9 * size or fused[path] >= best}
-    else:
-        kept = {path for path, ratio in fused.items() if ratio >= THRESHOLD * best}
-    return "\n".join(text for path, text, _ in blocks if path in kept)
+    own = _ratios(blocks, lambda path: path)
+    container = _ratios(blocks, lambda path: path[:-1])
+    article = _ratios(blocks, _article)
+    sizes: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0])
+    for path, text, linked in blocks:
+        sizes[path][0] += len(text)
+        sizes[path][1] += linked
+    fused = {}
+    for path, (size, linked) in sizes.items():
+        fused[path] = (own[path] + container[path[:-1]]) / 2
+        if _article(path):  # lists of links gain nothing from standing in an article
+            fused[path] += article[_article(path)] * max(0, 1 - linked / size)
+    least = THRESHOLD * max(fused.values())
+    return "\n".join(text for path, text, _ in blocks if fused[path] >= least)
 
 
 @F.pandas_udf(StringType())
