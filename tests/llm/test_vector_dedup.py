@@ -42,6 +42,16 @@ def test_equals_brute_force_over_many_cells(spark, monkeypatch):
     assert sum(v[0] for v in got.values()) >= 0.99 * total
 
 
+def test_loses_no_link_between_cells_where_vectors_differ_in_few_directions(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "CELL_SIZE", 60)
+    monkeypatch.setattr(vector_dedup, "BLOCK", 32)
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(400, 64)) * np.where(np.arange(64) < 4, 1, 0.01)
+    rows = [(i, np.float32(v).tolist(), 1, "x") for i, v in enumerate(vectors)]
+    found = vector_dedup.link_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == brute(rows)
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [

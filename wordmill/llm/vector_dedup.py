@@ -6,8 +6,9 @@ any size spreads over many tasks. Each block pair reports only how many links ea
 vector has and the components it sees; connected components over these are the groups.
 
 Vectors that are near each other can still fall on two sides of a border between cells.
-A vector therefore also visits the cells whose border is within a margin, three times
-the typical distance by which a pair at the threshold differs across a border.
+A vector therefore also visits the cells whose border is within a margin, half the
+distance of a pair at the threshold. Of two vectors that close, one at least is within
+the margin of the border between them, so no link is lost.
 """
 
 from __future__ import annotations
@@ -139,7 +140,8 @@ def link_vectors(
         parts = spark.createDataFrame([], "id long, links long, component long")
     else:
         cells = min(MAX_CELLS, math.ceil(largest["count"] / CELL_SIZE))
-        margin = 3 * math.sqrt(2 - 2 * threshold) / math.sqrt(largest["size"])
+        # A little more than half the distance, for rounding.
+        margin = math.sqrt(max(0.0, 2 - 2 * threshold)) / 2 + 1e-7
         centres = _centres(vectors.where(F.col("size") == largest["size"]), largest["size"], cells)
         parts = save_and_reload(_compare(_placed(vectors, centres, margin), centres, margin, threshold), f"{folder}/links")
     links = parts.groupBy("id").agg(F.sum("links").alias("n_links"))
