@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.llm import decontaminate, main_text, near_dedup, personal_data, pieces, token_files, toxicity, url_filter
-from wordmill.llm import vector_dedup
+from wordmill.llm import byte_pairs, decontaminate, main_text, near_dedup, personal_data, pieces, token_files
+from wordmill.llm import toxicity, url_filter, vector_dedup
 from wordmill.session import new_run_folder
 from wordmill.sources.tables import read_table
 
@@ -115,3 +115,15 @@ def extract_article_text(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_dedup.group_near_duplicates(read_table(spark, folder, "documents"))
+
+
+def encode_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level BPE ids of every document, and the bytes they decode to, as digests."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoded = byte_pairs.decode_ids(byte_pairs.encode_texts(read_table(spark, folder, "documents"), ranks), ranks)
+    return encoded.select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
