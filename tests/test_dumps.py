@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 
+from wordmill.plans.dumps import dump_line_dedup_report
 from wordmill.sources.dumps import audit_files, load_lines, read_files_whole
 
+from .conftest import rows
+
 # Made-up crawler dump tree: dumps with a byte-order mark, CRLF endings, no final
 # newline, an empty file, a lone newline, plus files that are not dumps.
 FILES = {
@@ -71,3 +75,34 @@ def test_audit(spark, root):
     assert not got["crawl/node02/jobs/2025-04-02/dump-000006.txt.tmp"].is_dump
     assert not got["crawl/node02/jobs/stopwords-local-1.txt"].is_dump
     assert got["crawl/node01/rent/2025-04-01/dump-000002.txt"].n_lines == 3
+
+
+def test_line_dedup_report(spark, tmp_path):
+    trees = {
+        "first": {"dump-1.txt": "Ａ b \nab\r\na b\n\n", "sub/dump-2.txt": "", "notes.txt": "ab\n", "dump-3.txt": "\n\n"},
+        "second": {"dump-1.txt": "AB\nonly here\n", "dump-4.txt": "ab\nab"},
+    }
+    for name, files in trees.items():
+        for path, text in files.items():
+            file = tmp_path / name / path
+            file.parent.mkdir(parents=True, exist_ok=True)
+            file.write_bytes(text.encode())
+    found = dump_line_dedup_report(spark, {name: str(tmp_path / name) for name in trees})
+    assert rows(found) == [
+        ("first", "dump-1.txt", 3, 2, 1, 1),
+        ("first", "dump-3.txt", 0, 0, 0, 0),
+        ("first", "sub/dump-2.txt", 0, 0, 0, 0),
+        ("second", "dump-1.txt", 2, 2, 0, 1),
+        ("second", "dump-4.txt", 2, 1, 1, 1),
+    ]
+
+
+def test_shared_lines_match_brute_force(spark, tmp_path):
+    """Made-up files whose first line stands in all of them."""
+    texts = {f"dump-{i}.txt": ["everywhere", *(f"line {i * j % 50}" for j in range(40))] for i in range(60)}
+    for path, lines in texts.items():
+        (tmp_path / path).write_text("\n".join(lines))
+    held = Counter(line for lines in texts.values() for line in set(lines))
+    want = {p: (len(t), len(set(t)), sum(held[x] > 1 for x in set(t))) for p, t in texts.items()}
+    found = dump_line_dedup_report(spark, {"tree": str(tmp_path)}).collect()
+    assert {r.path: (r.n_lines, r.n_distinct, r.n_elsewhere) for r in found} == want

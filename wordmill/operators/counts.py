@@ -43,7 +43,8 @@ def count_words(
     words = tokens
     if entries is not None:
         cut = add_pieces(tokens, entries, method=method, max_len=max_len)
-        words = cut.select(*keys, F.explode("pieces").alias("word"), *weight)
+        # The outer form: a plain explode would test the cut for emptiness first, and so cut twice.
+        words = cut.select(*keys, F.explode_outer("pieces").alias("word"), *weight)
         if stop is not None:
             words = anti_join_words(words, stop)
     counted = words.groupBy(*keys, "word").agg(total.alias("n"))

@@ -48,3 +48,21 @@ def anti_join_words(df: DataFrame, words: DataFrame, col: str = "word") -> DataF
     """Rows of ``df`` whose ``col`` is not a word of ``words`` (column ``word``)."""
     right = bounded(words.select(F.col("word").alias(col)).distinct())
     return df.join(right, on=col, how="left_anti")
+
+
+# A key with more than this share of all rows is common. There are fewer than 1,000 of them.
+COMMON_SHARE = 1e-3
+
+
+def join_counted(rows: DataFrame, counted: DataFrame, on: str) -> DataFrame:
+    """Inner join of ``rows`` to a stored table ``counted`` of one row per key, without hot tasks.
+
+    ``counted`` has a column ``n``, the key's number of rows in ``rows``. The few common keys
+    are broadcast and their rows stay where they are; only the others are shuffled.
+    """
+    total = counted.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    common = F.broadcast(counted.where(F.col("n") > COMMON_SHARE * total))
+    others = rows.join(common.select(on), on, "left_anti")
+    return rows.join(common, on).unionByName(
+        others.join(counted.where(F.col("n") <= COMMON_SHARE * total), on)
+    )

@@ -140,13 +140,20 @@ def add_pieces(
     out_col: str = "pieces",
     method: str = "auto",
     max_len: int = MAX_MATCH,
+    backward: bool = False,
 ) -> DataFrame:
     """Add ``out_col``: the cut of ``word_col`` for Han words, ``[word]`` otherwise.
 
     ``entries`` is a ``(word)`` DataFrame such as :func:`match_entries` returns.
     ``method`` is ``"broadcast"``, ``"join"`` or ``"auto"`` (broadcast when the
-    entry count is within the broadcast bound).
+    entry count is within the broadcast bound). ``backward`` cuts from the right
+    instead: the mirrored word is cut with mirrored entries.
     """
+    if backward:
+        mirrored = entries.select(F.reverse("word").alias("word"))
+        cut = df.withColumn("__mirrored", F.reverse(word_col))
+        cut = add_pieces(cut, mirrored, "__mirrored", out_col, method, max_len).drop("__mirrored")
+        return cut.withColumn(out_col, F.reverse(F.transform(out_col, F.reverse)))
     if method == "auto":
         method = "broadcast" if row_count(entries) <= BROADCAST_MAX_ROWS else "join"
     w = F.col(word_col)

@@ -532,7 +532,7 @@ def iterative_lexicon_growth(
 STEPS_PER_TABLE = 5
 
 
-def _walk_scores(forum: Forum, nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
+def walk_scores(forum: Forum, nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """``(board_id, word, s)``: random-walk scores of all boards by joint power iteration.
 
     Every fifth step is written out, with the scores before it, which bounds the plan
@@ -597,6 +597,6 @@ def textrank_keywords_per_board(
         weights.select("board_id", "u", "v", (F.col("w") / F.sum("w").over(out_weight)).alias("p")),
         "textrank_edges",
     )
-    scores = _walk_scores(forum, nodes, edges, damping, tolerance)
+    scores = walk_scores(forum, nodes, edges, damping, tolerance)
     ranked = rank_within(scores, ["board_id"], [F.desc("s"), F.asc("word")], k)
     return ranked.select("board_id", "rank", "word", F.col("s").alias("score"))
