@@ -24,9 +24,11 @@ from wordmill.llm.chunks import parts
 
 # How the vocabulary's texts were cut into words.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Words that one query merges, and words that a worker process remembers.
-QUERY_WORDS = 50_000
-KEPT_WORDS = 500_000
+# Bytes that are cut or decoded at a time, words that one query merges, and words that a
+# worker process remembers: they bound a task's memory.
+PART_BYTES = 1_000_000
+QUERY_WORDS = 20_000
+KEPT_WORDS = 150_000
 # The character of token 0. Those of higher tokens follow, clear of the surrogates.
 _FIRST = 0xE000
 
@@ -161,7 +163,7 @@ def _apply(rows: DataFrame, ranks_path: str, column: str, out: str, work) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = load_byte_pairs(shipped.value)
-        for part in (part for batch in batches for part in parts(batch, column)):
+        for part in (part for batch in batches for part in parts(batch, column, PART_BYTES)):
             yield part.append_column(out, work(pairs, part.column(column)))
 
     return rows.mapInArrow(run, StructType([*rows.schema, StructField(out, BinaryType())]))

@@ -19,11 +19,11 @@ PART_BYTES = 8_000_000
 KEPT_CHUNKS = 800_000
 
 
-def parts(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
+def parts(batch: pa.RecordBatch, text: str = "text", most: int | None = None) -> Iterator[pa.RecordBatch]:
     """Slices of a batch that hold a bounded amount of text each, to bound a task's memory."""
     first, size = 0, 0
     for i, length in enumerate(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_pylist()):
-        if size and size + length > PART_BYTES:
+        if size and size + length > (most or PART_BYTES):
             yield batch.slice(first, i - first)
             first, size = i, 0
         size += length
