@@ -1,9 +1,8 @@
 """Byte-level BPE ids of texts, and the bytes of ids, by queries of DuckDB in each task.
 
 A text is cut by the tokenizer's split pattern, and each distinct word is encoded once. A
-recursive query holds a word as a string with one character per token: its neighbouring
-tokens join the table of merges, and the leftmost pair of the lowest rank is contracted,
-together with its repeats, until no pair of any word can be merged. Decoding picks the
+recursive query joins each word's neighbouring tokens to the table of merges and contracts
+the leftmost pair of the lowest rank, until no pair of any word can be merged. Decoding picks the
 tokens' bytes from the ordered vocabulary. Ids are little-endian unsigned 32-bit integers.
 """
 
@@ -11,7 +10,8 @@ from __future__ import annotations
 
 import base64
 import functools
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 
 import numpy as np
@@ -26,26 +26,44 @@ from wordmill.llm.chunks import parts
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Bytes that are cut or decoded at a time, words that one query merges, and words that a
 # worker process remembers: they bound a task's memory.
-PART_BYTES = 1_000_000
+PART_BYTES = 2_000_000
 QUERY_WORDS = 20_000
-KEPT_WORDS = 150_000
-# The character of token 0. Those of higher tokens follow, clear of the surrogates.
+KEPT_WORDS = 400_000
+LONG_WORD = 200
+# The character of token 0 in long words. Those of higher tokens follow, clear of the surrogates.
 _FIRST = 0xE000
 
-_MERGE = f"""
+_MERGE = """
 WITH RECURSIVE state(word, tokens) USING KEY (word) AS (
   SELECT word, tokens FROM new_words
   UNION ALL
-  (WITH lists AS (SELECT word, string_split(tokens, '') AS tokens FROM state),
-   pairs AS (
-     SELECT word, unnest(tokens) || unnest(tokens[2:]) AS pair, generate_subscripts(tokens, 1) AS place FROM lists
+  (WITH pairs AS (
+     SELECT word, unnest(tokens) * 65536::BIGINT + unnest(tokens[2:]) AS pair, generate_subscripts(tokens, 1) AS place
+     FROM state
    ),
-   lowest AS (SELECT word, min((id, place, pair)) AS first FROM pairs JOIN merges USING (pair) GROUP BY word)
-   SELECT word, replace(state.tokens, first[3], chr(first[1] + {_FIRST})) FROM lowest JOIN state USING (word))
+   lowest AS (SELECT word, min((id::BIGINT << 32) + place) AS first FROM pairs JOIN merges USING (pair) GROUP BY word),
+   places AS (SELECT word, (first >> 32)::INT AS id, first & 4294967295 AS place FROM lowest)
+   SELECT word, tokens[:place - 1] || [id] || tokens[place + 2:] FROM places JOIN state USING (word))
 )
 SELECT tokens FROM state ORDER BY word
 """
 
+# The same for long words, such as a line of dashes. A word is a string with one character per
+# token here, so that all repeats of a pair are contracted in one step.
+_MERGE_LONG = f"""
+WITH RECURSIVE state(word, tokens) USING KEY (word) AS (
+  SELECT word, array_to_string(list_transform(tokens, lambda id: chr(id + {_FIRST})), '') FROM new_words
+  UNION ALL
+  (WITH lists AS (SELECT word, list_transform(string_split(tokens, ''), lambda c: unicode(c) - {_FIRST}) AS ids FROM state),
+   pairs AS (
+     SELECT word, unnest(ids) * 65536::BIGINT + unnest(ids[2:]) AS pair, generate_subscripts(ids, 1) AS place FROM lists
+   ),
+   lowest AS (SELECT word, min((id, place)) AS first FROM pairs JOIN merges USING (pair) GROUP BY word)
+   SELECT word, replace(tokens, substr(tokens, first[2], 2), chr(first[1] + {_FIRST})) FROM lowest JOIN state USING (word))
+)
+SELECT list_transform(string_split(tokens, ''), lambda c: unicode(c) - {_FIRST})::INT[] AS tokens FROM state ORDER BY word
+"""
+
 _DECODE = """
 SELECT unhex(array_to_string(
   list_select((SELECT list(bytes ORDER BY id) FROM vocabulary), list_transform(ids, lambda id: id + 1)), ''
@@ -70,23 +88,36 @@ def _ranges(characters: Iterable[str]) -> str:
     return "".join(f"\\U{first:08x}-\\U{last:08x}" for first, last in found)
 
 
-def split_pattern(pattern: str = SPLIT):
-    """The compiled pattern, with letters and numbers as the tokenizer's own library knows them.
+def word_splitter(pattern: str = SPLIT) -> Callable[[str], list[str]]:
+    """A function that cuts a text into words as the tokenizer's own library does.
 
-    Libraries follow different versions of Unicode, so newly added letters can differ.
+    Libraries follow different versions of Unicode, so newly added letters and numbers can
+    differ. Texts that hold any of those are cut by a pattern that knows the difference.
     """
     import regex
     import tiktoken
 
     every = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
     single_bytes = {bytes([b]): b for b in range(256)}
+    exact, differing = pattern, set()
     for name in (r"\p{L}", r"\p{N}"):
         library = tiktoken.Encoding("class", pat_str=name, mergeable_ranks=single_bytes, special_tokens={})
         wanted, own = set(bytes(library.encode_ordinary(every)).decode()), set(regex.findall(name, every))
-        extra, missing = _ranges(own - wanted), _ranges(wanted - own)
-        known = f"[{name}--[{extra}]]" if extra else name
-        pattern = pattern.replace(name, f"[{known}{missing}]" if missing else known)
-    return regex.compile("(?V1)" + pattern)
+        known = f"[{name}--[{_ranges(own - wanted)}]]" if own - wanted else name
+        exact = exact.replace(name, f"[{known}{_ranges(wanted - own)}]" if wanted - own else known)
+        differing |= own ^ wanted
+    plain = regex.compile(pattern).findall
+    if not differing:
+        return plain
+    exact, differs = regex.compile("(?V1)" + exact).findall, re.compile(f"[{_ranges(differing)}]").search
+    return lambda text: exact(text) if not text.isascii() and differs(text) else plain(text)
+
+
+def _lists(rows: list[bytes], read: Callable[[bytes], np.ndarray]) -> pa.ListArray:
+    """The numbers that ``read`` finds in the joined rows, as a list for each row."""
+    values = read(b"".join(rows))
+    ends = np.cumsum([0, *map(len, rows)])
+    return pa.ListArray.from_arrays(pa.array(ends * len(values) // max(ends[-1], 1), pa.int32()), pa.array(values))
 
 
 class BytePairs:
@@ -96,13 +127,13 @@ class BytePairs:
         import duckdb
 
         ranks = read_ranks(lines)
-        self._split = split_pattern().findall
-        self._bytes = [chr(_FIRST + ranks[bytes([b])]) for b in range(256)]
+        self._split = word_splitter()
+        self._bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self._tokens = {token: np.uint32(rank).tobytes() for token, rank in ranks.items()}
         self._known: dict[str, bytes] = {}
         self._database = duckdb.connect(config={"threads": 1})
         merges = [
-            (chr(_FIRST + ranks[token[:i]]) + chr(_FIRST + ranks[token[i:]]), rank)
+            (ranks[token[:i]] * 65536 + ranks[token[i:]], rank)
             for token, rank in ranks.items()
             for i in range(1, len(token))
             if token[:i] in ranks and token[i:] in ranks
@@ -123,12 +154,15 @@ class BytePairs:
 
     def merge(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """Each word with its ids."""
-        whole = self._tokens
-        for some in batched((w for w in words if w.encode() not in whole), QUERY_WORDS):
-            start = ["".join(map(self._bytes.__getitem__, w.encode())) for w in some]
-            merged = self._query(_MERGE, "new_words", word=pa.array(range(len(some))), tokens=pa.array(start))
-            for word, tokens in zip(some, merged.to_pylist()):
-                yield word, (np.frombuffer(tokens.encode("utf-32-le"), np.uint32) - np.uint32(_FIRST)).tobytes()
+        new = [w for w in words if w.encode() not in self._tokens]
+        for query, own in (
+            (_MERGE, (w for w in new if len(w) <= LONG_WORD)), (_MERGE_LONG, (w for w in new if len(w) > LONG_WORD))
+        ):
+            for some in batched(own, QUERY_WORDS):
+                start = _lists([w.encode() for w in some], lambda all_bytes: self._bytes[np.frombuffer(all_bytes, np.uint8)])
+                merged = self._query(query, "new_words", word=pa.array(range(len(some))), tokens=start).combine_chunks()
+                ids, ends = merged.values.to_numpy().astype("<u4").tobytes(), (merged.offsets.to_numpy() * 4).tolist()
+                yield from ((word, ids[a:b]) for word, a, b in zip(some, ends, ends[1:]))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for null."""
@@ -144,9 +178,7 @@ class BytePairs:
     def decode(self, encoded: pa.Array) -> pa.ChunkedArray:
         """The bytes of each row of ids."""
         rows = [x or b"" for x in encoded.to_pylist()]
-        offsets = np.cumsum([0, *(len(x) // 4 for x in rows)])
-        ids = pa.array(np.frombuffer(b"".join(rows), "<u4").astype(np.int32))
-        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
+        lists = _lists(rows, lambda ids: np.frombuffer(ids, "<u4").astype(np.int32))
         return self._query(_DECODE, "encoded", row=pa.array(range(len(rows))), ids=lists)
 
 
