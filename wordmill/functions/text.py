@@ -47,17 +47,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def fold(c: Column | str) -> Column:
-    """Fold full-width ASCII forms, U+3000 and U+2019 to ASCII, then lowercase.
+def fold(c: Column | str, lowercase: bool = True) -> Column:
+    """Fold full-width ASCII forms, U+3000 and U+2019 to ASCII, then lowercase unless told not to.
 
     Nothing else changes: no trimming, and null stays null. Idempotent.
     """
-    return F.lower(F.translate(_col(c), _FOLD_FROM, _FOLD_TO))
+    folded = F.translate(_col(c), _FOLD_FROM, _FOLD_TO)
+    return F.lower(folded) if lowercase else folded
 
 
-def clean_entry(c: Column | str) -> Column:
+def clean_entry(c: Column | str, lowercase: bool = True) -> Column:
     """Fold a list entry and trim surrounding spaces, tabs, CRs and LFs."""
-    return F.trim(fold(c), F.lit(EDGE_SPACE))
+    return F.trim(fold(c, lowercase), F.lit(EDGE_SPACE))
 
 
 def strip_markup(c: Column | str) -> Column:

@@ -15,13 +15,15 @@ def tokenize(
     text_col: str,
     keys: Sequence[str] = (),
     folded: bool = False,
+    lowercase: bool = True,
 ) -> DataFrame:
     """``(keys..., pos, word)``: the words of ``text_col`` in text order, ``pos`` from 0.
 
-    The text is folded first unless ``folded`` says it already is. Null or empty
+    The text is folded first unless ``folded`` says it already is; ``lowercase=False`` keeps
+    its letter case. Null or empty
     text yields no rows. Repeated rows each yield their words.
     """
-    text = F.col(text_col) if folded else fold(text_col)
+    text = F.col(text_col) if folded else fold(text_col, lowercase)
     return df.select(*keys, F.posexplode(words(text)).alias("pos", "word"))
 
 
@@ -39,6 +41,9 @@ def post_tokens(posts: DataFrame, keys: Sequence[str] = ("post_id",)) -> DataFra
     return tokenize(fields(posts, keys), "text", keys=[*keys, "field"])
 
 
-def drop_noise(pieces: DataFrame, min_length: int = 2, col: str = "word") -> DataFrame:
-    """Keep words of at least ``min_length`` characters holding at least one letter."""
-    return pieces.where((F.length(col) >= min_length) & has_letter(col))
+def drop_noise(
+    pieces: DataFrame, min_length: int = 2, col: str = "word", drop_numbers: bool = True
+) -> DataFrame:
+    """Keep words of at least ``min_length`` characters; drop those without a letter, unless told not to."""
+    long_enough = pieces.where(F.length(col) >= min_length)
+    return long_enough.where(has_letter(col)) if drop_numbers else long_enough

@@ -16,9 +16,9 @@ from wordmill.functions import clean_entry
 from wordmill.operators.joins import bounded
 
 
-def clean_words(df: DataFrame, col: str = "entry", out: str = "word") -> DataFrame:
+def clean_words(df: DataFrame, col: str = "entry", out: str = "word", lowercase: bool = True) -> DataFrame:
     """Fold and trim ``col`` into ``out`` and drop entries that end up empty."""
-    cleaned = df.withColumn(out, clean_entry(col))
+    cleaned = df.withColumn(out, clean_entry(col, lowercase))
     return cleaned.where(F.col(out).isNotNull() & (F.length(out) > 0))
 
 

@@ -1,11 +1,15 @@
-"""Where greedy segmentation may miscount words."""
+"""Where greedy segmentation may miscount words, and counts by the most probable cuts instead."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.functions import is_han
+from wordmill.operators.joins import anti_join_words
+from wordmill.operators.likeliest import LikeliestCuts
 from wordmill.operators.segment import add_pieces
 from wordmill.plans.forum import Forum
 
@@ -61,3 +65,20 @@ def segmentation_ambiguities(spark: SparkSession, tables: str, out: str | None =
     cut = add_pieces(counts, forum.entries, "span", "forward")
     cut = add_pieces(cut, forum.entries, "span", "backward", backward=True)
     return cut.select("span", "forward", "backward", "n", "n_posts")
+
+
+def count_words_by_likeliest_cuts(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """``(word, n)`` of current posts, with Chinese cut the most probable way, written as a table.
+
+    Piece probabilities are learned from all Han words of the posts and written as the table
+    ``piece_probabilities``. Stop words are left out.
+    """
+    forum = Forum(spark, tables, out)
+    words = forum.save(forum.tokens().groupBy("word").agg(F.count("*").alias("n")), "whole_words")
+    han = words.where(is_han("word"))
+    model = LikeliestCuts.fit(han, forum.entries)
+    learned = pd.DataFrame({"piece": list(model.numbers), "p": np.exp(model.log_p)})
+    forum.save(spark.createDataFrame(learned, "piece string, p double"), "piece_probabilities")
+    cut = model.add_pieces(han).select(F.explode_outer("pieces").alias("word"), "n")
+    counts = cut.unionByName(words.where(~is_han("word"))).groupBy("word").agg(F.sum("n").alias("n"))
+    return forum.save(anti_join_words(counts, forum.stop), "word_counts")

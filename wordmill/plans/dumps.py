@@ -17,7 +17,7 @@ from wordmill.operators.joins import join_counted
 from wordmill.operators.tokens import tokenize
 from wordmill.plans.forum import Forum
 from wordmill.session import new_run_folder, spread
-from wordmill.sources.dumps import audit_files, line_array, load_lines, read_files_whole
+from wordmill.sources.dumps import audit_files, dump_lines, line_array, load_lines, read_files_whole, read_mixed_files
 from wordmill.sources.tables import save_and_reload
 
 
@@ -37,17 +37,20 @@ def audit_dump_files(spark: SparkSession, dumps: str) -> DataFrame:
     return audit_files(spark, dumps)
 
 
-def _line_tokens(spark: SparkSession, dumps: str, keys: tuple[str, ...]) -> DataFrame:
-    lines = spread(load_lines(spark, dumps))
+def _line_tokens(spark: SparkSession, dumps: str, keys: tuple[str, ...], mixed: bool = False) -> DataFrame:
+    lines = spread(dump_lines(read_mixed_files(spark, dumps)) if mixed else load_lines(spark, dumps))
     return tokenize(lines, "line", keys=list(keys)).drop("pos")
 
 
 def count_words_in_dump_files(
-    spark: SparkSession, dumps: str, tables: str, out: str | None = None
+    spark: SparkSession, dumps: str, tables: str, out: str | None = None, mixed: bool = False
 ) -> DataFrame:
-    """``(word, n)`` over all lines of all dump files, segmented, stop words out; written."""
+    """``(word, n)`` over all lines of all dump files, segmented, stop words out; written.
+
+    ``mixed`` accepts files in GB18030, the older Chinese encoding, beside those in UTF-8.
+    """
     forum = Forum(spark, tables, out)
-    counts = count_words(_line_tokens(spark, dumps, ()), entries=forum.entries, stop=forum.stop)
+    counts = count_words(_line_tokens(spark, dumps, (), mixed), entries=forum.entries, stop=forum.stop)
     return forum.save(counts, "dump_word_counts")
 
 

@@ -17,17 +17,18 @@ from wordmill.sources.dumps import read_lines
 from wordmill.sources.tables import save_and_reload
 
 
-def load_stopwords(spark: SparkSession, path: str) -> DataFrame:
+def load_stopwords(spark: SparkSession, path: str, lowercase: bool = True) -> DataFrame:
     """``(word, n_lines)`` of a word list kept as a text file, one entry per line.
 
     Entries are folded and trimmed, and blank ones dropped. Every character is plain
-    text, so commas, quotes and ``#`` are ordinary entries.
+    text, so commas, quotes and ``#`` are ordinary entries. ``lowercase=False`` keeps their
+    letter case, for matching that minds it.
     """
-    return _cleaned(read_lines(spark, path))
+    return _cleaned(read_lines(spark, path), lowercase)
 
 
-def _cleaned(lines: DataFrame) -> DataFrame:
-    return clean_words(lines, "line").groupBy("word").agg(F.count("*").alias("n_lines"))
+def _cleaned(lines: DataFrame, lowercase: bool = True) -> DataFrame:
+    return clean_words(lines, "line", lowercase=lowercase).groupBy("word").agg(F.count("*").alias("n_lines"))
 
 
 def word_frequencies(
@@ -38,16 +39,18 @@ def word_frequencies(
     keys: Sequence[str] = (),
     markup: bool = False,
     denoise: bool = False,
+    lowercase: bool = True,
 ) -> DataFrame:
     """``(keys..., word, n)``: how often each word occurs in a text column.
 
     ``stopwords`` and ``lexicon`` have a column ``word``. With a lexicon, Chinese runs are
     cut against both lists; without one they count whole. ``markup`` removes tags, URLs
-    and entities first, and ``denoise`` drops short and letterless words at the end.
+    and entities first, and ``denoise`` drops short and letterless words at the end. ``lowercase=False`` counts
+    ``US`` and ``us`` apart; load the word lists the same way then.
     """
     if markup:
         df = df.withColumn(text_col, strip_markup(text_col))
-    tokens = tokenize(df, text_col, keys=list(keys)).drop("pos")
+    tokens = tokenize(df, text_col, keys=list(keys), lowercase=lowercase).drop("pos")
     entries = None
     if lexicon is not None:
         lists = [lexicon] if stopwords is None else [lexicon, stopwords]

@@ -82,6 +82,23 @@ def _decoded(content: str) -> Column:
     return F.make_valid_utf8(F.col(content).cast("string"))
 
 
+def read_mixed_files(spark: SparkSession, root: str, glob: str | None = DUMP_GLOB) -> DataFrame:
+    """``(path, text)`` as in :func:`read_files_whole`, for files in UTF-8 or GB18030.
+
+    A file's encoding is judged from its bytes: if they are all valid UTF-8 it is UTF-8, else
+    GB18030. Spark can't decode the latter, so only those files pass through Python.
+    """
+
+    @F.pandas_udf("string")
+    def decode(contents):
+        return contents.map(lambda content: content.decode("gb18030", "replace"), na_action="ignore")
+
+    as_utf8 = F.col("content").cast("string")
+    other = decode(F.when(~F.is_valid_utf8(as_utf8), F.col("content")))
+    files = _binary_files(spark, root, glob)
+    return files.select("path", F.coalesce(other, as_utf8).alias("text"))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(path, line)`` of every text file at or below ``path``, whatever its name.
 
