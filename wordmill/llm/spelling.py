@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordmill.operators.links import last_links
 from wordmill.session import new_run_folder
 from wordmill.sources.tables import save_and_reload
 
@@ -109,19 +110,6 @@ def near_words(words: DataFrame) -> DataFrame:
     return pairs.unionByName(turned).distinct()
 
 
-def _roots(forms: DataFrame, folder: str) -> DataFrame:
-    """``(word, root)`` from ``(word, form)``: the end of each chain of forms, by doubling steps."""
-    roots = save_and_reload(forms.select("word", F.col("form").alias("root")), f"{folder}/roots-0")
-    for step in range(1, 64):
-        onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = roots.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next")
-        moved = save_and_reload(moved, f"{folder}/roots-{step}")
-        if moved.where("next is not null").isEmpty():
-            break
-        roots = moved.drop("next")
-    return moved.drop("next")
-
-
 def group_variants(
     texts: DataFrame, text: str = "text", min_length: int = 6, min_count: int = 5, ratio: int = 5
 ) -> DataFrame:
@@ -143,7 +131,7 @@ def group_variants(
     near = near_words(words).groupBy("word", "n").agg(F.count("*").alias("n_near"), best.alias("best"))
     near = near.select("word", "n_near", F.when(F.col("best.form_n") >= ratio * F.col("n"), F.col("best")).alias("best"))
     near = save_and_reload(near.select("word", "n_near", "best.form", "best.form_n"), f"{folder}/near")
-    roots = _roots(near.where("form is not null"), folder)
+    roots = last_links(near.where("form is not null").select("word", F.col("form").alias("next")), folder)
     return words.join(near, "word", "left").join(roots, "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n",
         F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), "form_n",
