@@ -13,8 +13,9 @@ Steps, each with its own guard against very large groups:
    documents matter, so the table sent to executors is bounded at any size.
 2. Documents with the same words form one class at once, by a key of their words.
    Only the first of each class goes on.
-3. In each band bucket every class is compared with one hub. This joins large
-   groups with one comparison per member and band.
+3. In each band bucket every class is compared with one hub, the member that shares
+   buckets with most others. It is closest to what a family of copies has in common, so
+   large groups are joined with one comparison per member and band.
 4. What a bucket still holds of other components is compared with all its members,
    in blocks of bounded size, so no candidate pair is left out.
 5. Connected components of the links are the groups.
@@ -35,6 +36,7 @@ from pyspark.sql import functions as F
 from wordmill.llm.chunks import parts
 from wordmill.llm.graph import components
 from wordmill.llm.words import mix, shingle_hashes, word_hashes
+from wordmill.operators.joins import join_counted
 from wordmill.session import new_run_folder
 from wordmill.sources.tables import save_and_reload
 
@@ -42,6 +44,8 @@ BUCKET_BITS = 20
 COMMON_SHARE = 1e-3
 BANDS, ROWS = 12, 3
 BLOCK = 128
+# Members that one copy of a hub's text is joined to.
+HUB_MEMBERS = 512
 _SLICE = 1 << 16
 
 
@@ -216,11 +220,18 @@ def _signatures(documents: DataFrame, shipped) -> DataFrame:
     return documents.mapInArrow(sign, "id long, words binary, bands array<long>")
 
 
-def _similar_pairs(pairs: DataFrame, texts: DataFrame, shipped, threshold: float) -> DataFrame:
-    """Of ``pairs (a, b)``, those whose texts are similar enough."""
-    full = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
-        texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
-    )
+def _similar_pairs(pairs: DataFrame, texts: DataFrame, shipped, threshold: float, folder: str) -> DataFrame:
+    """Of ``pairs (a, b)``, those whose texts are similar enough.
+
+    ``b`` is a hub that may have very many partners: its text is copied for every
+    HUB_MEMBERS of them, so that they spread over tasks.
+    """
+    sizes = save_and_reload(pairs.groupBy("b").agg(F.count("*").alias("n")), f"{folder}/hub-sizes")
+    copies = F.ceil(F.col("n") / HUB_MEMBERS).cast("int")
+    pairs = join_counted(pairs, sizes, "b").withColumn("copy", F.pmod(F.xxhash64("a"), copies).cast("int"))
+    hubs = sizes.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+    hubs = hubs.select("b", "text_b", F.explode(F.sequence(F.lit(0), copies - 1)).alias("copy"))
+    full = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(hubs, ["b", "copy"])
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = Weights(*shipped.value)
@@ -242,21 +253,19 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, shipped, threshold: float
 def _block_links(members: DataFrame, texts: DataFrame, shipped, threshold: float) -> DataFrame:
     """Links between components that share a bucket, from all comparisons in blocks.
 
-    ``members`` has (bucket, id, component, n, main): the bucket's size and the
-    component of its hub. Members outside the hub's component are compared with all.
+    ``members`` has (bucket, id, component, main, n, n_rest): the component of the bucket's hub,
+    the bucket's size, and how many members are outside that component. Those are compared
+    with all members.
     """
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    members = members.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-    rest = (
-        members.where("component <> main")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("bucket", "block", "other", "id", "component", F.lit(True).alias("rest"))
-    )
-    # Blocks of the bucket that hold such members: all members go to each of them.
-    sides = rest.select("bucket", "block").distinct()
-    every = members.withColumnRenamed("block", "other").join(sides, "bucket")
-    every = every.select("bucket", "block", "other", "id", "component", F.lit(False).alias("rest"))
-    rows = rest.unionByName(every).join(texts, "id")
+    blocks, sides = (F.ceil(F.col(n) / BLOCK).cast("int") for n in ("n_rest", "n"))
+
+    def spread_over(whole: F.Column, own: str, copied: F.Column, other: str, rows: DataFrame) -> DataFrame:
+        own_block = F.pmod(F.xxhash64("id"), whole).cast("int").alias(own)
+        return rows.select("bucket", "id", "component", own_block, F.explode(F.sequence(F.lit(0), copied - 1)).alias(other))
+
+    rest = spread_over(blocks, "block", sides, "other", members.where("component <> main"))
+    every = spread_over(sides, "other", blocks, "block", members)
+    rows = rest.withColumn("rest", F.lit(True)).unionByName(every.withColumn("rest", F.lit(False))).join(texts, "id")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         weights = Weights(*shipped.value)
@@ -313,23 +322,34 @@ def group_near_duplicates(
     )
     members = classes.select("id", F.posexplode("bands").alias("band", "key"))
     members = members.select(F.xxhash64("band", "key").alias("bucket"), "id")
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("hub")).where("n > 1")
-    members = save_and_reload(members.join(sizes, "bucket"), f"{folder}/buckets")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = join_counted(members, save_and_reload(sizes, f"{folder}/bucket-sizes"), "bucket")
+    members = save_and_reload(members, f"{folder}/shared-buckets")
+    company = members.groupBy("id").agg(F.sum("n").alias("company"))
+    closest = F.max_by("id", F.struct("company", -F.col("id"))).alias("hub")
+    hubs = members.join(company, "id").groupBy("bucket").agg(F.count("*").alias("n"), closest)
+    members = join_counted(members.drop("n"), save_and_reload(hubs, f"{folder}/hubs"), "bucket")
+    members = save_and_reload(members, f"{folder}/buckets")
 
     wanted = members.select("id").distinct()
     texts = save_and_reload(
         source.where("text is not null").join(wanted, "id").dropDuplicates(["id"]), f"{folder}/candidates"
     )
     pairs = members.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-    links = save_and_reload(_similar_pairs(pairs, texts, shipped, threshold), f"{folder}/hub-links")
+    links = save_and_reload(_similar_pairs(pairs, texts, shipped, threshold, folder), f"{folder}/hub-links")
 
     grouped = components(links)
     placed = members.join(grouped.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id")
     )
-    mains = placed.where("id = hub").select("bucket", F.col("component").alias("main"))
-    mixed = placed.join(mains, "bucket").where("component <> main").select("bucket").distinct()
-    open_buckets = placed.join(mains, "bucket").join(mixed, "bucket")
+    mains = save_and_reload(
+        placed.where("id = hub").select("bucket", F.col("component").alias("main"), "n"), f"{folder}/main-components"
+    )
+    placed = join_counted(placed.select("bucket", "id", "component"), mains, "bucket")
+    placed = save_and_reload(placed, f"{folder}/placed")
+    mixed = placed.where("component <> main").groupBy("bucket", "n").agg(F.count("*").alias("n_rest"))
+    mixed = save_and_reload(mixed, f"{folder}/mixed-buckets")
+    open_buckets = join_counted(placed.drop("n"), mixed, "bucket")
     more = save_and_reload(_block_links(open_buckets, texts, shipped, threshold), f"{folder}/block-links")
 
     groups = components(links.unionByName(more)).select(F.col("node").alias("id"), "component")

@@ -19,6 +19,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -244,6 +245,26 @@ class ToxicityModel:
 
         return rows.mapInArrow(measure, f"evidence double, {kept}")
 
+    def add_scores(self, documents: DataFrame, text: str = "text", out: str = "toxicity") -> DataFrame:
+        """Add a score from 0 to 1 to every row, whatever its other columns hold; higher is likelier toxic.
+
+        Null and empty texts, and texts without letters, have no evidence and get the
+        low score of a neutral text. Repeated rows are scored each.
+        """
+        shipped = documents.sparkSession.sparkContext.broadcast(self.evidence)
+        slope, offset = self.curve
+
+        @F.pandas_udf("double")
+        def measure(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            evidence = Evidence(*shipped.value)
+            for batch in batches:
+                rows = pa.RecordBatch.from_arrays([pa.array(batch, pa.string(), from_pandas=True)], names=["text"])
+                found = [evidence.strongest(part.column(0)) for part in parts(rows)]
+                yield pd.Series(np.concatenate(found) if found else np.zeros(0))
+
+        score = 1 / (1 + F.exp(-(measure(F.col(text)) * slope + offset)))
+        return documents.withColumn(out, score)
+
     def score(self, documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
         """``(doc_id, score)`` for every row, from 0 to 1; higher is likelier toxic.
 
