@@ -17,8 +17,7 @@ from wordmill.sources.tables import read_table, save_and_reload
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below the bar."""
     model = toxicity.ToxicityModel.fit(jobs.labelled_documents(spark, sf_dir, docs))
-    toxic = model.score(docs).where(F.col("score") >= jobs.TOXIC_SCORE).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return model.add_scores(docs).where(F.col("toxicity") < jobs.TOXIC_SCORE).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
