@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from wordmill.llm.main_text import extract_main_text, main_text
 
 AROUND = (
@@ -58,3 +60,24 @@ def test_odd_pages(spark):
     found = sorted((str(r.page_id), r.text) for r in extract_main_text(df).collect())
     assert found == [("1", ""), ("2", ""), ("3", "plain"), ("3", "plain"), ("5", "a"), ("None", "x<")]
     assert main_text("<p>" * 20_000 + "x") == "x"
+
+
+def test_every_block_of_an_article_stays():
+    """One long quotation and a list of linked sources, made up for the test."""
+    short = "".join(f"<p>Paragraph {i} says little.</p>" for i in range(8))
+    quotation = "<blockquote><p>" + "A long, long quotation, with many marks; it goes on. " * 60 + "</p></blockquote>"
+    sources = "<ul>" + "".join(f"<li><a href='/s{i}'>Source {i}</a></li>" for i in range(5)) + "</ul>"
+    menu = "<div><ul><li><a href='/'>Home</a></li><li><a href='/b'>Shop</a></li></ul></div>"
+    for tag in ("article", "section"):
+        page = f"<body>{menu}<{tag}><h1>Title</h1>{short}{quotation}{sources}</{tag}></body>"
+        lines = main_text(page).split("\n")
+        assert len(lines) == 1 + 8 + 1 + 5 and lines[0] == "Title" and lines[-1] == "Source 4"
+
+
+def test_broken_tags_take_linear_time():
+    started = time.perf_counter()
+    for part in ("<a ", "<a \"", "<a '\"", "<!", "</", "<b x=\"y>"):
+        main_text("<p>Text.</p>" + part * 300_000)
+        main_text(part * 300_000 + ">")
+    assert time.perf_counter() - started < 30
+    assert main_text("<p title=\"x>Hello there.</p><p>More.</p>") == "Hello there.\nMore."

@@ -4,8 +4,9 @@ A page's blocks of text are grouped by tag path, the chain of block elements fro
 root down. For each path the text length and punctuation per block are measured,
 smoothed with the path's container, and fused into one ratio. Article text gives long,
 punctuated paths; menus and notices give short ones full of links. Paths whose ratio
-holds up against the best one are the content, so that a short paragraph or a heading
-among long ones stays. An ``<article>`` or ``<main>`` adds the ratio of all its text to
+holds up against the best one are the content, and so is all else in their section: a
+heading, a short paragraph or a list of sources stays, however long its neighbours are.
+Only lists of very short links, and rows of links outside any list or paragraph, go as menus. An ``<article>`` or ``<main>`` adds the ratio of all its text to
 its paths: a weight in their favour that teasers are too short to gain from.
 
 Elements that never hold article text (scripts, menus, forms, footers and such), and
@@ -24,12 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# Share of the best ratio that a path or its container must reach.
+# Share of the best ratio that some path of a section must reach.
 THRESHOLD = 0.25
+# Blocks of links are menus if they have fewer characters on average, or stand in no list or paragraph.
+MENU_LABEL = 8
 
+# Every alternative matches from its first characters on, to the end of the page if need be, so
+# that broken tags are read once. A tag with an unclosed quote ends at the next bracket.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>|<[a-zA-Z!?/][^<]*\Z",
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|[^>]*(?:>|\Z))"
+    r"|<[!?/][^>]*(?:>|\Z)",
     re.S,
 )
 _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
@@ -53,6 +59,8 @@ _ASIDE_NAMES = set(
 )
 # Elements that names don't remove: roots of the content, and headings, whose ids are link targets.
 _NEVER_ASIDE = {"html", "body", "article", "main", "h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements that structure the text of a section and don't make one of their own.
+_IN_SECTION = set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tr td th blockquote figure figcaption pre".split())
 _MARKS = re.compile(r"[.,;:!?…。，；：！？、]")
 
 
@@ -144,6 +152,16 @@ def _article(path: tuple[str, ...]) -> tuple[str, ...]:
     return path[: max((i + 1 for i, name in enumerate(path) if name in ("article", "main")), default=0)]
 
 
+def _section(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The part of a page that a block belongs to: its article, else the innermost container."""
+    if _article(path):
+        return _article(path)
+    last = len(path)
+    while last and path[last - 1] in _IN_SECTION:
+        last -= 1
+    return path[:last]
+
+
 def main_text(page: str | None) -> str:
     """The page's article text, a line per block; empty if it has none."""
     blocks = text_blocks(page or "")
@@ -152,17 +170,24 @@ def main_text(page: str | None) -> str:
     own = _ratios(blocks, lambda path: path)
     container = _ratios(blocks, lambda path: path[:-1])
     article = _ratios(blocks, _article)
-    sizes: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0])
+    sizes: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
     for path, text, linked in blocks:
         sizes[path][0] += len(text)
         sizes[path][1] += linked
+        sizes[path][2] += 1
     fused = {}
-    for path, (size, linked) in sizes.items():
+    for path, (size, linked, _) in sizes.items():
         fused[path] = (own[path] + container[path[:-1]]) / 2
         if _article(path):  # lists of links gain nothing from standing in an article
             fused[path] += article[_article(path)] * max(0, 1 - linked / size)
     least = THRESHOLD * max(fused.values())
-    return "\n".join(text for path, text, _ in blocks if fused[path] >= least)
+    chosen = {_section(path) for path, ratio in fused.items() if ratio >= least}
+    menus = {
+        path
+        for path, (size, linked, n) in sizes.items()
+        if 2 * linked > size and (size < MENU_LABEL * n or path == _section(path))
+    }
+    return "\n".join(text for path, text, _ in blocks if _section(path) in chosen and path not in menus)
 
 
 @F.pandas_udf(StringType())
