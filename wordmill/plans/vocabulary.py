@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.functions import clean_entry
+from wordmill.functions import clean_entry, fold
 from wordmill.operators.joins import anti_join_words, bounded
 from wordmill.operators.links import last_links
 from wordmill.operators.misspellings import likeliest_neighbours
+from wordmill.operators.phrases import count_phrases
 from wordmill.operators.tokens import fields, tokenize
 from wordmill.plans.forum import Forum
 
@@ -67,3 +68,15 @@ def approx_shared_vocabulary(spark: SparkSession, tables: str, out: str | None =
     return a.join(b, F.col("board_a") < F.col("board_b")).select(
         "board_a", "board_b", F.least(shared, total).alias("approx_shared"), total.alias("approx_total")
     )
+
+
+def count_listed_phrases(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """``(phrase, n, n_posts)``: every mention of each lexicon word in current posts.
+
+    Mentions that overlap, or that segmentation cuts apart, count too, so the gap to the word
+    counts shows what segmentation hides.
+    """
+    forum = Forum(spark, tables, out)
+    posts = forum.current().select(fold("title").alias("title"), fold("body").alias("body"))
+    phrases = forum.lexicon.select(F.col("word").alias("phrase"))
+    return count_phrases(posts, ("title", "body"), phrases).withColumnRenamed("n_docs", "n_posts")
