@@ -96,18 +96,27 @@ def near_words(words: DataFrame) -> DataFrame:
     shift = F.explode(F.array(*(F.struct(F.lit(s).alias("size"), F.lit(p).alias("place")) for s, p in SHIFTS)))
     pivots = signed.where("pivot").select("word", "n", "gram", "size", "place", shift.alias("shift"))
     pivots = pivots.select(
-        "word", "n", "gram",
+        "word", "n", "gram", F.col("place").alias("own_place"),
         (F.col("size") + F.col("shift.size")).alias("size"), (F.col("place") + F.col("shift.place")).alias("place"),
     )
     prefixes = signed.where("not pivot").select(
         F.col("word").alias("other"), F.col("n").alias("other_n"), "gram", "size", "place"
     )
-    pairs = pivots.join(prefixes, ["gram", "size", "place"]).where(F.levenshtein("word", "other", 1) == 1)
-    pairs = pairs.select("word", "n", "other", "other_n")
-    turned = pairs.select(
-        F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n")
+    # The error is on one side of the shared bigram, so the other sides are equal: a cheap test first.
+    end = F.lit(GRAM + 1)
+    before = F.substring("word", F.lit(1), F.col("own_place")) == F.substring("other", F.lit(1), F.col("place"))
+    after = F.substring("word", F.col("own_place") + end, F.length("word")) == F.substring(
+        "other", F.col("place") + end, F.length("other")
     )
-    return pairs.unionByName(turned).distinct()
+    pairs = pivots.join(prefixes, ["gram", "size", "place"]).where(
+        (before | after) & (F.levenshtein("word", "other", 1) == 1)
+    )
+    ends = [F.struct(F.col(w).alias("word"), F.col(n).alias("n")) for w, n in (("word", "n"), ("other", "other_n"))]
+    ways = F.array(*(F.struct(a.alias("one"), b.alias("two")) for a, b in (ends, ends[::-1])))
+    both = pairs.select(F.explode(ways).alias("way"))
+    return both.select(
+        "way.one.word", "way.one.n", F.col("way.two.word").alias("other"), F.col("way.two.n").alias("other_n")
+    ).distinct()
 
 
 def group_variants(
