@@ -32,3 +32,13 @@ def test_without_examples_nothing_is_toxic(spark):
     empty = spark.createDataFrame([], "text string, toxic int")
     scored = ToxicityModel.fit(empty).score(spark.createDataFrame([(1, "la mi")], "doc_id long, text string"))
     assert scored.first().score < 0.01
+
+
+def test_scores_are_added_to_rows_of_any_id(spark):
+    """Invented insults; ids repeat and are null."""
+    rows = [(i % 3 or None, "you blorfhead" if i % 2 else "a calm sentence", i % 2) for i in range(200)] + [(None, None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = ToxicityModel.fit(df)
+    added = sorted((r.doc_id or -1, round(r.toxicity, 9)) for r in model.add_scores(df).collect())
+    assert added == sorted((r.doc_id or -1, round(r.score, 9)) for r in model.score(df).collect())
+    assert len(added) == 201
