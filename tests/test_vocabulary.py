@@ -65,5 +65,5 @@ def test_encoding_is_judged_from_the_bytes(spark, tmp_path):
         (tmp_path / name).write_bytes(text.encode(encoding))
     (tmp_path / "dump-4.txt").write_bytes(b"")
     found = {r.path: r.text for r in read_mixed_files(spark, str(tmp_path)).collect()}
-    assert found == {"dump-1.txt": text, "dump-2.txt": text, "dump-3.txt": "﻿" + text, "dump-4.txt": ""}
+    assert found == {"dump-1.txt": text, "dump-2.txt": text, "dump-3.txt": "\ufeff" + text, "dump-4.txt": ""}
     assert load_lines(spark, str(tmp_path)).where("path = 'dump-1.txt'").count() == 2
