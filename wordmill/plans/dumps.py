@@ -71,7 +71,7 @@ def clean_dump_lines(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
     ``folders`` maps a name for each dump tree to its root folder. Files without any
     such line have an empty array.
     """
-    lines = F.filter(F.transform(line_array(F.col("text")), clean_entry), lambda line: line != "")
+    lines = F.filter(F.transform(line_array(F.col("text")), lambda line: clean_entry(line)), lambda line: line != "")
     trees = [
         read_files_whole(spark, root).select(F.lit(source).alias("source"), "path", lines.alias("lines"))
         for source, root in folders.items()
