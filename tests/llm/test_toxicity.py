@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from wordmill.llm.toxicity import ToxicityModel
+from wordmill.llm.toxicity import ToxicityModel, sample_labels
 
 
 def make(rng, toxic):
@@ -42,3 +42,26 @@ def test_scores_are_added_to_rows_of_any_id(spark):
     added = sorted((r.doc_id or -1, round(r.toxicity, 9)) for r in model.add_scores(df).collect())
     assert added == sorted((r.doc_id or -1, round(r.score, 9)) for r in model.score(df).collect())
     assert len(added) == 201
+
+
+def test_word_order_alone_separates_classes(spark):
+    """Both classes use the same made-up words equally often; only toxic texts say "geh weg" in this order."""
+    rng = random.Random(7)
+    rows = []
+    for i in range(800):
+        words = rng.choices(["sola", "mire", "tonu", "veka", "lipo", "raste"], k=20)
+        words[8:10] = ["geh", "weg"] if i % 2 else ["weg", "geh"]
+        rows.append((i, " ".join(words), i % 2))
+    schema = "doc_id long, text string, toxic int"
+    model = ToxicityModel.fit(spark.createDataFrame(rows[:600], schema))
+    scores = {r.doc_id: r.score for r in model.score(spark.createDataFrame(rows[600:], schema)).collect()}
+    assert sum((scores[i] >= 0.5) == bool(toxic) for i, _, toxic in rows[600:]) >= 190
+
+
+def test_label_sample_is_bounded_and_merges_repeats(spark):
+    rows = [(i, 0) for i in range(5000)] + [(7, 1), (None, 1), (8, None), (9, 5)]
+    labels = spark.createDataFrame(rows, "doc_id long, toxic int")
+    everything = {r.doc_id: r.toxic for r in sample_labels(labels).collect()}
+    assert len(everything) == 5000 and everything[7] == 1 and sum(everything.values()) == 1
+    assert 800 < sample_labels(labels, most=1000).count() < 1200
+    assert sample_labels(labels.limit(0)).count() == 0

@@ -61,9 +61,10 @@ def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labelled_documents(spark: SparkSession, folder: str, documents: DataFrame) -> DataFrame:
-    """(text, toxic) of the documents that toxicity may be learned from: three quarters of the labels."""
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out(F.col("doc_id")))
-    return documents.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic")
+    """(text, toxic) of all documents; ``toxic`` is null unless toxicity may be learned from the label."""
+    labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
+    labels = F.broadcast(toxicity.sample_labels(labels))
+    return documents.select("doc_id", "text").join(labels, "doc_id", "left").select("text", "toxic")
 
 
 def held_out(doc_id) -> F.Column:
