@@ -21,12 +21,13 @@ into a score from 0 to 1.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ from wordmill.sources.tables import save_and_reload
 ORDER = 5
 DISCOUNT = 0.75
 # Labelled texts that a model learns from, about; this bounds the size of the model.
-FIT_ROWS = 40_000
+FIT_ROWS = 20_000
 STRETCHES = (1, 8, 64)
 # The history of a word whatever stands before it; a text's first word has history 0.
 _ANY = np.uint64(1)
@@ -192,6 +193,18 @@ def _stretches(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return result
 
 
+def _unsigned(hashes: pa.Array) -> np.ndarray:
+    return hashes.to_numpy(zero_copy_only=False).view(np.uint64)
+
+
+def _fetch(table: DataFrame, keys: Callable[[pa.RecordBatch], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and the last column of a table of bounded size, as flat arrays."""
+    batches = table.toArrow().to_batches(max_chunksize=1 << 16)
+    values = [batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False) for batch in batches]
+    hashes = [keys(batch) for batch in batches]
+    return np.concatenate([np.zeros(0, np.uint64), *hashes]), np.concatenate([np.zeros(0), *values])
+
+
 FEATURES = 3 * (len(STRETCHES) + 1)
 
 
@@ -336,7 +349,7 @@ def _fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, flo
 class ToxicityModel:
     """A fitted model; :meth:`score` applies it to any DataFrame."""
 
-    def __init__(self, evidence: Evidence, weights: np.ndarray, offset: float):
+    def __init__(self, evidence: Broadcast[Evidence], weights: np.ndarray, offset: float):
         self.evidence, self.weights, self.offset = evidence, weights, offset
 
     @classmethod
@@ -355,26 +368,25 @@ class ToxicityModel:
         labelled = rows.where("toxic in (0, 1)")
         folder = new_run_folder(spark, "toxicity")
         counts = _expression_counts(rows.select("text", F.when(~for_curve, F.col("toxic")).alias("toxic")))
-        grams, histories = (t.toPandas() for t in _likelihood_ratios(counts, folder))
+        grams, histories = _likelihood_ratios(counts, folder)
         characters = Ratios(
-            _gram_hashes(grams.gram.tolist(), ORDER),
-            grams.ratio.to_numpy(),
-            _gram_hashes(histories.history.tolist(), ORDER - 1),
-            histories.backoff.to_numpy(),
+            *_fetch(grams, lambda batch: _gram_hashes(batch["gram"].to_pylist(), ORDER)),
+            *_fetch(histories, lambda batch: _gram_hashes(batch["history"].to_pylist(), ORDER - 1)),
+        )
+        pairs, firsts = _order_ratios(_pair_counts(labelled.where(~for_curve)), folder)
+        order = Ratios(
+            *_fetch(pairs, lambda batch: _pair_hashes(_unsigned(batch["history"]), _unsigned(batch["last"]))),
+            *_fetch(firsts, lambda batch: _unsigned(batch["history"])),
         )
-        pairs, firsts = (t.toPandas() for t in _order_ratios(_pair_counts(labelled.where(~for_curve)), folder))
-        keys = (pairs["history"], pairs["last"], firsts["history"])
-        before, own, first = (key.to_numpy(np.int64).view(np.uint64) for key in keys)
-        order = Ratios(_pair_hashes(before, own), pairs.ratio.to_numpy(), first, firsts.backoff.to_numpy())
-        model = cls(Evidence(characters, order), np.zeros(FEATURES), -20.0)
-        found = labelled.where(for_curve).select("toxic", model._measure(spark)("text").alias("evidence")).toPandas()
+        model = cls(spark.sparkContext.broadcast(Evidence(characters, order)), np.zeros(FEATURES), -20.0)
+        found = labelled.where(for_curve).select("toxic", model._measure()("text").alias("evidence")).toPandas()
         evidence = np.array(found.evidence.tolist(), float).reshape(-1, FEATURES)
         model.weights, model.offset = _fit_curve(evidence, found.toxic.to_numpy(float))
         return model
 
-    def _measure(self, spark):
+    def _measure(self):
         """A column function: the evidence in a text, as an array."""
-        shipped = spark.sparkContext.broadcast(self.evidence)
+        shipped = self.evidence
 
         @F.pandas_udf("array<double>")
         def measure(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -389,8 +401,7 @@ class ToxicityModel:
         Null and empty texts, and texts without letters, have no evidence and get the
         low score of a neutral text. Repeated rows are scored each.
         """
-        shipped = documents.sparkSession.sparkContext.broadcast(self.evidence)
-        weights, offset = self.weights, self.offset
+        shipped, weights, offset = self.evidence, self.weights, self.offset
 
         @F.pandas_udf("double")
         def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
