@@ -44,12 +44,17 @@ def _schema(length: int, id_type) -> pa.Schema:
     return pa.schema([("tokens", tokens), ("mask", pa.list_(pa.bool_(), length))])
 
 
+def _storage(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path and the place in it; Spark's name for S3, ``s3a``, is understood."""
+    return fs.FileSystem.from_uri("s3://" + path[6:] if path.startswith("s3a://") else path)
+
+
 class TokenWriter:
     """Cuts a stream of ids into sequences and writes them to one file."""
 
     def __init__(self, path: str, length: int = SEQUENCE_LENGTH, id_type=np.uint32):
         self.length, self.id_type, self.size = length, id_type, 0
-        self._store, place = fs.FileSystem.from_uri(path)
+        self._store, place = _storage(path)
         self._sink = self._store.open_output_stream(place)
         self._file = pa.ipc.new_file(self._sink, _schema(length, id_type))
         self._rest = np.zeros(0, id_type)
@@ -80,7 +85,7 @@ class TokenFile:
     """Random access to the sequences of a token file."""
 
     def __init__(self, path: str):
-        store, place = fs.FileSystem.from_uri(path)
+        store, place = _storage(path)
         local = isinstance(store, fs.LocalFileSystem)
         self._file = pa.ipc.open_file(pa.memory_map(place) if local else store.open_input_file(place))
         self.length = self._file.schema.field("tokens").type.list_size
@@ -200,7 +205,7 @@ def write_token_files(
         if writer:
             writer.close()
 
-    store, place = fs.FileSystem.from_uri(folder)
+    store, place = _storage(folder)
     store.create_dir(place)
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
