@@ -96,3 +96,23 @@ def test_daily_windows_keep_rows_that_arrive_in_order(spark, tmp_path):
     assert (expected.agg(F.max("day")).first()[0] - closed).days <= 5
     expected = expected.where(F.col("day") <= closed)
     assert sorted(map(tuple, found.select("day", "word", "n").collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    tables, source, state, table = (str(tmp_path / n) for n in ("tables", "landing", "state", "table"))
+    spark.createDataFrame([], "list_name string, line_no int, entry string, kind string").write.parquet(
+        f"{tables}/stop_entries.parquet"
+    )
+    spark.createDataFrame([], "word string, added_at timestamp").write.parquet(f"{tables}/lexicon.parquet")
+    posts = spark.range(12).selectExpr(
+        "id as post_id",
+        "id % 2 as board_id",
+        "'red' as title",
+        "'fox red' as body",
+        "timestamp'2026-01-01' as posted_at",
+        "timestamp'2026-01-02' as crawled_at",
+    )
+    posts.repartition(6, "post_id").write.option("maxRecordsPerFile", 1).parquet(source)
+    found = jobs.stream_word_counts(spark, source, tables, state, table)
+    assert sorted(map(tuple, found.collect())) == [("fox", 12), ("red", 24)]
+    assert len([name for name in os.listdir(table) if name.startswith("batch_id=")]) == 1
