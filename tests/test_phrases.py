@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+from wordmill.plans.analytics import walk_scores
 from wordmill.plans.forum import Forum
 from wordmill.plans.phrases import textrank_keywords_per_board_weighted
 
@@ -47,3 +48,16 @@ def test_phrases_match_linear_solve(spark):
         for r, score in zip(got[board], best):
             assert (r.n, abs(r.score / want[r.first, r.second][1] - 1) < 1e-3) == (want[r.first, r.second][0], True)
             assert abs(r.score / score - 1) < 1e-3
+
+
+def test_walk_along_a_path_settles_in_few_steps(spark, tmp_path):
+    n = 30
+    nodes = spark.createDataFrame([(1, f"w{i:02}") for i in range(n)], "board_id long, word string")
+    weights = np.diag(np.ones(n - 1), 1) + np.diag(np.ones(n - 1), -1)
+    share = weights / weights.sum(axis=1)[:, None]
+    links = [(1, f"w{u:02}", f"w{v:02}", float(share[u, v])) for u, v in zip(*share.nonzero())]
+    edges = spark.createDataFrame(links, "board_id long, u string, v string, p double")
+    forum = Forum(spark, "", str(tmp_path / "walk"))
+    got = [r.s for r in walk_scores(forum, nodes, edges, 0.85, 1e-5).orderBy("word").collect()]
+    assert np.allclose(got, np.linalg.solve(np.eye(n) - 0.85 * share.T, np.full(n, 0.15)), atol=1e-5)
+    assert len(list((tmp_path / "walk").glob("textrank_scores_*"))) <= 7
