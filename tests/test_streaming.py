@@ -116,3 +116,14 @@ def test_small_files_share_a_batch(spark, tmp_path):
     found = jobs.stream_word_counts(spark, source, tables, state, table)
     assert sorted(map(tuple, found.collect())) == [("fox", 12), ("red", 24)]
     assert len([name for name in os.listdir(table) if name.startswith("batch_id=")]) == 1
+
+
+def test_small_dump_files_share_a_batch(spark, tmp_path):
+    tables = os.path.join(data_dir(), "sf0.001")
+    (tmp_path / "dumps").mkdir()
+    for i in range(12):
+        (tmp_path / "dumps" / f"dump-{i}.txt").write_text("zebrafish\n")
+    source, state, table = (str(tmp_path / n) for n in ("dumps", "state", "table"))
+    found = jobs.stream_dump_word_counts(spark, source, tables, state, table)
+    assert [tuple(r) for r in found.collect()] == [("zebrafish", 12)]
+    assert len([name for name in os.listdir(table) if name.startswith("batch_id=")]) == 1
