@@ -127,3 +127,16 @@ def test_small_dump_files_share_a_batch(spark, tmp_path):
     found = jobs.stream_dump_word_counts(spark, source, tables, state, table)
     assert [tuple(r) for r in found.collect()] == [("zebrafish", 12)]
     assert len([name for name in os.listdir(table) if name.startswith("batch_id=")]) == 1
+
+
+def test_small_files_share_a_batch_of_board_counts(spark, tmp_path):
+    tables = os.path.join(data_dir(), "sf0.001")
+    source, state, table = (str(tmp_path / n) for n in ("landing", "state", "table"))
+    day = "timestamp'2026-01-01'"
+    posts = spark.range(12).selectExpr(
+        "id as post_id", "id % 2 as board_id", "'zebrafish' as title", f"{day} as posted_at", f"{day} as crawled_at"
+    )
+    posts.repartition(6, "post_id").write.option("maxRecordsPerFile", 1).parquet(source)
+    found = jobs.stream_word_counts(spark, source, tables, state, table, keys=("board_id",))
+    assert sorted(map(tuple, found.collect())) == [(0, "zebrafish", 6), (1, "zebrafish", 6)]
+    assert len([name for name in os.listdir(table) if name.startswith("batch_id=")]) == 1
