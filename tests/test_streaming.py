@@ -140,3 +140,16 @@ def test_small_files_share_a_batch_of_board_counts(spark, tmp_path):
     found = jobs.stream_word_counts(spark, source, tables, state, table, keys=("board_id",))
     assert sorted(map(tuple, found.collect())) == [(0, "zebrafish", 6), (1, "zebrafish", 6)]
     assert len([name for name in os.listdir(table) if name.startswith("batch_id=")]) == 1
+
+
+def test_files_of_a_batch_are_listed_in_few_tasks(spark, tmp_path, monkeypatch):
+    tables = os.path.join(data_dir(), "sf0.001")
+    (tmp_path / "dumps").mkdir()
+    (tmp_path / "dumps" / "dump-1.txt").write_text("zebrafish\n")
+    usual, seen = spark.conf.get(jobs.LISTING_TASKS), []
+    write = jobs.write_changes
+    monkeypatch.setattr(jobs, "write_changes", lambda *a: (seen.append(int(spark.conf.get(jobs.LISTING_TASKS))), write(*a)))
+    source, state, table = (str(tmp_path / n) for n in ("dumps", "state", "table"))
+    jobs.stream_dump_word_counts(spark, source, tables, state, table)
+    assert seen == [4 * spark.sparkContext.defaultParallelism]
+    assert spark.conf.get(jobs.LISTING_TASKS) == usual
