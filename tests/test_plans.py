@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from wordmill.plans.forum import Forum
 
@@ -31,3 +32,11 @@ def test_top_k_uses_group_limit(spark):
     forum = Forum(spark, os.path.join(data_dir(), "sf0.001"))
     plan = plan_text(top_words_by(forum.counts(("board_id",)), ["board_id"], 20))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_word_pairs_are_counted_where_they_are_formed(spark):
+    from wordmill.plans.analytics import word_cooccurrence_pairs
+
+    plan = plan_text(word_cooccurrence_pairs(spark, os.path.join(data_dir(), "sf0.001")))
+    assert re.search(r"hashpartitioning\(cell#\d+, \d+\)", plan)
+    assert not re.search(r"hashpartitioning\((cell#\d+, )?(a|word_a)#", plan)
