@@ -5,7 +5,7 @@ from __future__ import annotations
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from wordmill.operators.segment import add_pieces, forward_max_match, match_entries, segment
+from wordmill.operators.segment import add_pieces, entries_by_start, forward_max_match, match_entries, segment
 from wordmill.operators.tokens import tokenize
 from wordmill.operators.wordlists import dictionary, stop_set
 
@@ -36,6 +36,11 @@ def test_example_cut():
     assert forward_max_match("甲乙丙丁", {"甲乙", "甲乙丙", "丙丁"}) == ["甲乙丙", "丁"]
 
 
+def test_entries_are_found_by_their_start():
+    found = entries_by_start({"甲乙", "甲乙丙", "丙丁", "丁", "甲乙丙丁"}, max_len=3)
+    assert found == {"甲乙": ("甲乙丙", "甲乙"), "丙丁": ("丙丁",)}
+
+
 def test_greedy_mistake_is_kept():
     assert forward_max_match("研究生命起源", set(LEXICON)) == ["研究生", "命", "起源"]
 
