@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from wordmill.operators.entries import Entries, split_words
 from wordmill.operators.segment import add_pieces, entries_by_start, forward_max_match, match_entries, segment
 from wordmill.operators.tokens import tokenize
 from wordmill.operators.wordlists import dictionary, stop_set
@@ -104,3 +106,14 @@ def test_non_han_words_pass_through(spark):
         assert sorted(tuple(r.pieces) for r in add_pieces(df, entries, method=method).collect()) == [
             ("550",), ("essay",), ("isn't",)
         ]
+
+
+@given(
+    st.lists(st.one_of(st.none(), st.text("甲乙丙𠀀", max_size=12)), max_size=20),
+    st.sets(st.text("甲乙丙𠀀", min_size=1, max_size=5), max_size=12),
+)
+def test_words_of_a_batch_are_cut_together(words, entries):
+    """Made-up words, with nulls, empty ones and characters outside the basic plane."""
+    pieces = split_words(pa.array(words, pa.string()), Entries(entries, 4).greedy_starts)
+    pieces.validate(full=True)
+    assert pieces.to_pylist() == [None if w is None else brute_cut(w, entries, 4) for w in words]
