@@ -7,8 +7,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from wordmill.operators.likeliest import LikeliestCuts
+from wordmill.operators.likeliest import LikeliestCuts, add_parts
 
 
 def all_cuts(word: str, entries: set[str]) -> list[tuple[str, ...]]:
@@ -68,3 +69,30 @@ def test_greedy_mistake_is_mended(spark):
     assert cut["研究生命起源"] == ["研究", "生命", "起源"]
     new = spark.createDataFrame([("新生命",), (None,), ("",)], "word string")
     assert [r.pieces for r in LikeliestCuts.fit(table, entries).add_pieces(new).collect()] == [["新", "生命"], None, None]
+
+
+def test_words_are_divided_where_no_entry_reaches_across(spark):
+    entries = spark.createDataFrame([(w,) for w in ("研究", "研究生", "生命", "起源")], "word string")
+    words = spark.createDataFrame([("新研究生命起源",), ("起源研究",), ("新",), ("new",), (None,)], "word string")
+    parts = {r.word: r.parts for r in add_parts(words, entries).collect()}
+    assert parts == {
+        "新研究生命起源": ["新", "研究生命", "起源"], "起源研究": ["起源", "研究"], "新": ["新"], "new": ["new"], None: [None]
+    }
+
+
+def test_parts_teach_the_same_as_whole_words(spark, made_up):
+    words, entries = made_up
+    entries = spark.createDataFrame([(e,) for e in sorted(entries)[::4]], "word string")
+    table = spark.createDataFrame(list(words.items()), "word string, n long")
+    parts = add_parts(table, entries).select(F.explode("parts").alias("word"), "n").groupBy("word").agg(F.sum("n").alias("n"))
+    assert parts.count() < table.count()
+    whole, divided = LikeliestCuts.fit(table, entries), LikeliestCuts.fit(parts, entries)
+    assert whole.numbers == divided.numbers
+    assert divided.log_p == pytest.approx(whole.log_p, rel=1e-6)
+    assert divided.likelihoods == pytest.approx(whole.likelihoods)
+
+    def counts(model, rows):
+        cut = model.add_pieces(rows).select(F.explode("pieces").alias("piece"), "n")
+        return {r.piece: r.n for r in cut.groupBy("piece").agg(F.sum("n").alias("n")).collect()}
+
+    assert counts(whole, table) == counts(divided, parts)

@@ -16,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordmill.functions import is_han
+from wordmill.operators.entries import split_words
 from wordmill.operators.joins import BROADCAST_MAX_ROWS, row_count
-from wordmill.operators.segment import MAX_MATCH
+from wordmill.operators.segment import MAX_MATCH, shared_entries
 from wordmill.session import new_run_folder
 from wordmill.sources.tables import save_and_reload
 
@@ -83,6 +85,28 @@ def best_lengths(pieces: np.ndarray, log_p: np.ndarray) -> np.ndarray:
     return lengths
 
 
+def _check_size(entries: DataFrame) -> None:
+    if row_count(entries) > BROADCAST_MAX_ROWS:
+        raise ValueError(f"a dictionary may have at most {BROADCAST_MAX_ROWS} entries here")
+
+
+def add_parts(words: DataFrame, entries: DataFrame, word: str = "word", out: str = "parts") -> DataFrame:
+    """Add ``out``: each Han word divided wherever no entry reaches across, other words whole.
+
+    Every cut of a word has a piece that ends there, so its parts can be learned from and cut one by
+    one with the same result. Parts are short and recur, while most words occur once.
+    """
+    _check_size(entries)
+    shared = shared_entries(entries)
+
+    @F.arrow_udf("array<string>")
+    def divide(column: pa.Array) -> pa.Array:
+        return split_words(column, shared.value.free_starts)
+
+    w = F.col(word)
+    return words.withColumn(out, F.coalesce(divide(F.when(is_han(w) & (F.length(w) > 1), w)), F.array(w)))
+
+
 class LikeliestCuts:
     """Piece probabilities learned from Han words; :meth:`add_pieces` cuts words with them.
 
@@ -94,13 +118,12 @@ class LikeliestCuts:
 
     @classmethod
     def fit(cls, words: DataFrame, entries: DataFrame, passes: int = PASSES) -> LikeliestCuts:
-        """Learn from a stored table of distinct Han words ``(word, n)`` and ``entries (word)``.
+        """Learn from a stored table of distinct Han words, or their parts, ``(word, n)`` and ``entries (word)``.
 
         The pieces are the entries that occur and all single characters. They are held by every
         executor, so more entries than can be broadcast are refused.
         """
-        if row_count(entries) > BROADCAST_MAX_ROWS:
-            raise ValueError(f"a dictionary may have at most {BROADCAST_MAX_ROWS} entries here")
+        _check_size(entries)
         spark = words.sparkSession
         known = spark.sparkContext.broadcast(frozenset(r.word for r in entries.select("word").toLocalIterator()))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wordmill.functions import is_han
 from wordmill.operators.joins import anti_join_words
-from wordmill.operators.likeliest import LikeliestCuts
+from wordmill.operators.likeliest import LikeliestCuts, add_parts
 from wordmill.operators.segment import add_pieces
 from wordmill.plans.forum import Forum
 
@@ -71,10 +71,12 @@ def count_words_by_likeliest_cuts(spark: SparkSession, tables: str, out: str | N
     """``(word, n)`` of current posts, with Chinese cut the most probable way, written as a table.
 
     Piece probabilities are learned from all Han words of the posts and written as the table
-    ``piece_probabilities``. Stop words are left out.
+    ``piece_probabilities``. Stop words are left out. Han words are first divided where all their
+    cuts agree, so that the passes over them grow with the number of different parts, not with the text.
     """
     forum = Forum(spark, tables, out)
-    words = forum.save(forum.tokens().groupBy("word").agg(F.count("*").alias("n")), "whole_words")
+    parts = add_parts(forum.tokens(()).select("word"), forum.entries).select(F.explode_outer("parts").alias("word"))
+    words = forum.save(parts.groupBy("word").agg(F.count("*").alias("n")), "word_parts")
     han = words.where(is_han("word"))
     model = LikeliestCuts.fit(han, forum.entries)
     learned = pd.DataFrame({"piece": list(model.numbers), "p": np.exp(model.log_p)})
