@@ -7,9 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from wordmill.operators.entries import Entries, split_words
-from wordmill.operators.segment import add_pieces, entries_by_start, forward_max_match, match_entries, segment
-from wordmill.operators.tokens import tokenize
+from wordmill.operators.segment import add_pieces, cut_texts, entries_by_start, forward_max_match, match_entries, segment
+from wordmill.operators.tokens import fields, tokenize
 from wordmill.operators.wordlists import dictionary, stop_set
+from wordmill.plans import analytics
 
 LEXICON = (
     "招聘 英语 写作 要求 六级 以上 负责 谢谢 地铁 地铁口 步行 分钟 适合 "
@@ -117,3 +118,24 @@ def test_words_of_a_batch_are_cut_together(words, entries):
     pieces = split_words(pa.array(words, pa.string()), Entries(entries, 4).greedy_starts)
     pieces.validate(full=True)
     assert pieces.to_pylist() == [None if w is None else brute_cut(w, entries, 4) for w in words]
+
+
+def test_texts_cut_whole_give_the_same_words_in_order(spark):
+    rows = [(1, "在北京大学 don't 7", "北京北京"), (2, None, ""), (3, "的", "Ａbc 的大学生 的")]
+    posts = spark.createDataFrame(rows, "post_id long, title string, body string")
+    entries = spark.createDataFrame([("北京",), ("北京大学",), ("大学",)], "word string")
+    stop = spark.createDataFrame([("的",), ("7",)], "word string")
+    got = {(r.post_id, r.field): r.words for r in cut_texts(fields(posts), entries, stop).collect()}
+    assert got == {
+        (1, "title"): ["在", "北京大学", "don't"],
+        (1, "body"): ["北京", "北京"],
+        (2, "title"): None,
+        (2, "body"): [],
+        (3, "title"): [],
+        (3, "body"): ["abc", "大学", "生"],
+    }
+
+
+def test_neighbouring_words_are_found_without_sorting(spark, sf001):
+    plan = analytics.word_bigram_counts(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "lead(" not in plan
