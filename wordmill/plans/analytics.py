@@ -73,8 +73,9 @@ def _adjacent_pairs(forum: Forum, keys: tuple[str, ...]) -> DataFrame:
 def _pairs_of(texts: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Neighbours in the ``words`` of each text, which are in order, so nothing is sorted or moved."""
     following = F.slice("words", F.lit(2), F.size("words"))
-    pairs = F.inline(F.arrays_zip(F.col("words").alias("first"), following.alias("second")))
-    return texts.where(F.size("words") > 1).select(*keys, pairs.alias("first", "second")).where("second is not null")
+    # The outer form: a plain one would test the words for emptiness first, and so cut them twice.
+    pairs = F.inline_outer(F.arrays_zip(F.col("words").alias("first"), following.alias("second")))
+    return texts.select(*keys, pairs.alias("first", "second")).where("second is not null")
 
 
 # The words are dealt into so many blocks. Pairs are counted apart for each two blocks.
